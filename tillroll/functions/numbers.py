@@ -47,7 +47,7 @@ def parse_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Date of an existing ``yyyy-MM-dd`` text, or null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def percent_half_even(part: Column, whole: Column) -> Column:
