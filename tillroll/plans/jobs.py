@@ -198,3 +198,36 @@ def quarantine_bad_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad lines of ``txn_lines``, written to a quarantine table and read back."""
     out = fresh_dir(spark, "quarantine")
     return quarantine_bad_lines(spark, txn_lines(spark, data_dir), out).view
+
+
+# Reference SQL (DuckDB) for the jobs above, built on the line-status SQL.
+def _with_parsed(select: str, parsed_sql: str) -> str:
+    return f"WITH parsed AS ({parsed_sql}) {select}"
+
+
+PRODUCT_COUNT_JOB_SQL = _with_parsed(
+    "SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM parsed GROUP BY 1",
+    ingest.PARSE_PRODUCT_QUANTITY_SQL,
+)
+
+CATEGORY_REVENUE_JOB_SQL = _with_parsed(
+    "SELECT category, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS revenue FROM parsed GROUP BY 1",
+    ingest.PARSE_CATEGORY_AMOUNT_SQL,
+)
+
+EXPORT_KEY_VALUE_VIEW_SQL = _with_parsed(
+    "SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS position, "
+    "product_id || chr(9) || CAST(total_quantity AS VARCHAR) AS line "
+    "FROM (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM parsed GROUP BY 1)",
+    ingest.PARSE_PRODUCT_QUANTITY_SQL,
+)
+
+LINE_TOP_PRODUCTS_JOB_SQL = _with_parsed(
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, product_id) AS INTEGER) AS rank, "
+    "product_id, total_quantity "
+    "FROM (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM parsed GROUP BY 1)) "
+    "WHERE rank <= 10",
+    ingest.PARSE_PRODUCT_QUANTITY_SQL,
+)
+
+EXPORT_SALES_CSV_SQL = "SELECT * FROM transactions"
