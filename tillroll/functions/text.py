@@ -24,8 +24,8 @@ def split_fields(line: Column) -> Column:
     (quotes have no meaning), and trailing empty fields are dropped. A blank line
     yields a single empty field.
     """
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    no_trailing_empty = F.regexp_replace(no_cr, r",+\z", "")
+    no_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    no_trailing_empty = F.rtrim(no_cr, F.lit(","))
     return F.split(no_trailing_empty, ",", -1)
 
 

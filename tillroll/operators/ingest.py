@@ -62,29 +62,61 @@ def _job_columns(fields: Column, job: LineJob) -> tuple[Column, Column, Column]:
     return status, key, number
 
 
+def _split_once(lines: DataFrame, line_col: str) -> DataFrame:
+    """Add the split fields as a column of their own.
+
+    Every check reads this one column, so the split runs once per line instead of
+    once per check (Spark does not re-inline a costly expression that is used
+    several times).
+    """
+    return lines.withColumn("_fields", split_fields(F.col(line_col)))
+
+
+def _parts(job: LineJob) -> dict[str, Column]:
+    fields = F.col("_fields")
+    return {
+        f"_{job.name}_key": strip(field(fields, job.key_field)),
+        f"_{job.name}_number": job.parse_number(strip(field(fields, job.number_field))),
+    }
+
+
+def _status(job: LineJob) -> Column:
+    fields = F.col("_fields")
+    return (
+        F.when(field(fields, 1) == F.lit("order_id"), F.lit("header"))
+        .when(F.size(fields) < job.min_fields, F.lit("short"))
+        .when(F.col(f"_{job.name}_number").isNull(), F.lit("malformed"))
+        .when(F.col(f"_{job.name}_key") == F.lit(""), F.lit("empty_key"))
+        .otherwise(F.lit("ok"))
+    )
+
+
 def with_job_status(lines: DataFrame, job: LineJob, line_col: str = "line") -> DataFrame:
-    """Add ``status`` and, for ``ok`` lines, the job's key and number columns."""
-    fields = split_fields(F.col(line_col))
-    status, key, number = _job_columns(fields, job)
+    """Add ``status`` and, for ``ok`` lines, the job's key and number columns.
+
+    The three columns come out of a one-element ``inline``: a later filter on
+    ``status`` then stays above the parse instead of being pushed below it with
+    the whole parse copied into the filter condition.
+    """
+    staged = _split_once(lines, line_col).withColumns(_parts(job))
+    status = _status(job)
     ok = status == F.lit("ok")
-    return lines.withColumns(
-        {
-            "status": status,
-            job.key_name: F.when(ok, key),
-            job.number_name: F.when(ok, number),
-        }
+    parsed = F.struct(
+        status.alias("status"),
+        F.when(ok, F.col(f"_{job.name}_key")).alias(job.key_name),
+        F.when(ok, F.col(f"_{job.name}_number")).alias(job.number_name),
     )
+    keep = [c for c in lines.columns]
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def with_both_statuses(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``product_status`` and ``category_status`` from one split of each line."""
-    fields = split_fields(F.col(line_col))
-    return lines.withColumns(
-        {
-            f"{job.name}_status": _job_columns(fields, job)[0]
-            for job in JOBS
-        }
-    )
+    staged = _split_once(lines, line_col)
+    for job in JOBS:
+        staged = staged.withColumns(_parts(job))
+    out = staged.withColumns({f"{job.name}_status": _status(job) for job in JOBS})
+    return out.drop("_fields", *[c for job in JOBS for c in _parts(job)])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
