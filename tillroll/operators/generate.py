@@ -64,8 +64,17 @@ def weighted_quantity(u: Column) -> Column:
     return expr.otherwise(len(QUANTITY_WEIGHTS)).cast("int")
 
 
-def generate_sales(spark: SparkSession, bands: DataFrame, n: int = 500_000, seed: int = 42) -> DataFrame:
-    """``n`` synthetic sales rows; categories and their price bands come from ``bands``."""
+def generate_sales(
+    spark: SparkSession,
+    bands: DataFrame,
+    n: int = 500_000,
+    seed: int = 42,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``n`` synthetic sales rows; categories and their price bands come from ``bands``.
+
+    ``partitions`` only changes how the work is split, never the rows.
+    """
     rows = bands.select("category", "min_price", "max_price").orderBy("category").limit(MAX_BANDS + 1).collect()
     if not rows or len(rows) > MAX_BANDS:
         raise ValueError(f"need between 1 and {MAX_BANDS} price bands, got {len(rows)}")
@@ -84,7 +93,8 @@ def generate_sales(spark: SparkSession, bands: DataFrame, n: int = 500_000, seed
         return uniform(seed, name)
 
     band_idx = F.least(F.floor(u("category") * len(rows)).cast("int"), F.lit(len(rows) - 1))
-    base = spark.range(n).select(
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    base = ids.select(
         "id",
         F.element_at(band_array, band_idx + 1).alias("band"),
     )
