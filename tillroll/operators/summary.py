@@ -1,8 +1,9 @@
-"""Multi-section sales reports, each computed from a single scan of the table.
+"""Multi-section sales reports.
 
-One ``GROUPING SETS`` aggregate produces the per-product, per-category,
-per-month and overall groups together (one scan, one shuffle, partial
-aggregation before it); the sections are then cut from that small result.
+Each section is its own plain aggregate. The scans are columnar and pruned to
+the two or three columns a section needs, so reading the table once per section
+costs about the same bytes as one wide scan, with no row expansion; sections
+that share an aggregate (the product and category groups) reuse its shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent_half_even
+from tillroll.functions.text import order_month
 from tillroll.operators.ranking import number_rows, top_n
 from tillroll.operators.reports import money, returned_rows
 from tillroll.schema import MONEY
@@ -22,39 +24,37 @@ log = logging.getLogger(__name__)
 # The report as Spark SQL over a view named ``{view}``: row count, top 10
 # products, revenue of every category and the 12 busiest months.
 SALES_SQL_REPORT_TEMPLATE = """
-WITH groups AS (
-  SELECT product_id, category, date_format(order_date, 'yyyy-MM') AS month,
-         grouping_id(product_id, category, date_format(order_date, 'yyyy-MM')) AS gid,
-         count(*) AS rows_, sum(quantity) AS units, sum(total_amount) AS amount_
-  FROM {view}
-  GROUP BY GROUPING SETS ((product_id), (category), (date_format(order_date, 'yyyy-MM')), ())
-),
-top_products AS (
-  SELECT product_id, units FROM groups WHERE gid = 3
+WITH products AS (
+  SELECT product_id, sum(quantity) AS units FROM {view} GROUP BY product_id
   ORDER BY units DESC NULLS LAST, product_id ASC NULLS LAST LIMIT 10
 ),
-busiest AS (
-  SELECT month, rows_, amount_ FROM groups WHERE gid = 6
-  ORDER BY rows_ DESC, month ASC NULLS LAST LIMIT 12
+categories AS (
+  SELECT category, round(sum(total_amount), 2) AS revenue FROM {view} GROUP BY category
+),
+months AS (
+  SELECT date_format(order_date, 'yyyy-MM') AS month, count(*) AS orders,
+         round(sum(total_amount), 2) AS revenue
+  FROM {view} GROUP BY date_format(order_date, 'yyyy-MM')
+  ORDER BY orders DESC, month ASC NULLS LAST LIMIT 12
 )
 SELECT 'row_count' AS section, 1 AS rank, CAST(NULL AS STRING) AS label,
-       CAST(rows_ AS BIGINT) AS quantity, CAST(NULL AS DECIMAL(38,2)) AS amount
-FROM groups WHERE gid = 7
+       count(*) AS quantity, CAST(NULL AS DECIMAL(38,2)) AS amount
+FROM {view}
 UNION ALL
 SELECT 'top_products',
        CAST(row_number() OVER (ORDER BY units DESC NULLS LAST, product_id ASC NULLS LAST) AS INT),
        product_id, CAST(units AS BIGINT), CAST(NULL AS DECIMAL(38,2))
-FROM top_products
+FROM products
 UNION ALL
 SELECT 'category_revenue',
-       CAST(row_number() OVER (ORDER BY round(amount_, 2) DESC NULLS LAST, category ASC NULLS LAST) AS INT),
-       category, CAST(NULL AS BIGINT), CAST(round(amount_, 2) AS DECIMAL(38,2))
-FROM groups WHERE gid = 5
+       CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST) AS INT),
+       category, CAST(NULL AS BIGINT), CAST(revenue AS DECIMAL(38,2))
+FROM categories
 UNION ALL
 SELECT 'busiest_months',
-       CAST(row_number() OVER (ORDER BY rows_ DESC, month ASC NULLS LAST) AS INT),
-       month, CAST(rows_ AS BIGINT), CAST(round(amount_, 2) AS DECIMAL(38,2))
-FROM busiest
+       CAST(row_number() OVER (ORDER BY orders DESC, month ASC NULLS LAST) AS INT),
+       month, CAST(orders AS BIGINT), CAST(revenue AS DECIMAL(38,2))
+FROM months
 """
 
 
@@ -70,37 +70,25 @@ def sales_sql_report(spark: SparkSession, sales: DataFrame, view: str = "sales")
     return report
 
 
-def _grouped(sales: DataFrame) -> DataFrame:
-    month = F.date_format("order_date", "yyyy-MM").alias("month")
-    return (
-        sales.select("product_id", "category", month, "quantity", "total_amount", "returned")
-        .groupingSets(
-            [["product_id"], ["category"], ["month"], []],
-            "product_id",
-            "category",
-            "month",
-        )
-        .agg(
-            F.grouping_id("product_id", "category", "month").alias("gid"),
-            F.count("*").alias("rows_"),
-            F.sum("quantity").cast("long").alias("units"),
-            F.sum("total_amount").alias("amount_"),
-            returned_rows(F.col("returned")).alias("yes"),
-        )
-    )
-
-
 def local_sales_summary(sales: DataFrame) -> DataFrame:
     """Overview counts, top 15 products, category revenue, 12 busiest months and
     return rate per category, as one table.
 
     Columns: section, rank, label, count, amount, rate. The distinct product and
-    category counts are the numbers of non-null groups of the same aggregate.
+    category counts are the numbers of non-null groups of the same aggregates
+    that feed the other sections.
     """
-    g = _grouped(sales)
-    products = g.where(F.col("gid") == 3)
-    categories = g.where(F.col("gid") == 5)
-    months = g.where(F.col("gid") == 6)
+    products = sales.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("total_quantity"))
+    categories = sales.groupBy("category").agg(
+        F.count("*").alias("rows_"),
+        F.sum("total_amount").alias("amount_"),
+        returned_rows(F.col("returned")).alias("yes"),
+    )
+    months = (
+        sales.select(order_month(F.col("order_date")).alias("month"), "total_amount")
+        .groupBy("month")
+        .agg(F.count("*").alias("rows_"), F.sum("total_amount").alias("amount_"))
+    )
 
     def section(df: DataFrame, name: str, label, count, amount, rate) -> DataFrame:
         return df.select(
@@ -113,25 +101,17 @@ def local_sales_summary(sales: DataFrame) -> DataFrame:
         )
 
     null = F.lit(None)
-    counts = g.agg(
-        F.sum(F.when(F.col("gid") == 7, F.col("rows_"))).alias("rows"),
-        F.count_if((F.col("gid") == 3) & F.col("product_id").isNotNull()).alias("products"),
-        F.count_if((F.col("gid") == 5) & F.col("category").isNotNull()).alias("categories"),
+    rows = sales.agg(F.count("*").alias("n")).select(
+        F.lit(1).alias("rank"), F.lit("rows").alias("label"), "n"
     )
-    overview = counts.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("rank"), F.lit("rows").alias("label"), F.coalesce("rows", F.lit(0)).alias("n")),
-                F.struct(F.lit(2).alias("rank"), F.lit("products").alias("label"), F.col("products").alias("n")),
-                F.struct(F.lit(3).alias("rank"), F.lit("categories").alias("label"), F.col("categories").alias("n")),
-            )
-        )
+    distinct_products = products.agg(F.count("product_id").alias("n")).select(
+        F.lit(2).alias("rank"), F.lit("products").alias("label"), "n"
     )
-    top = top_n(
-        products.withColumnRenamed("units", "total_quantity"),
-        [F.desc_nulls_last("total_quantity"), F.asc_nulls_last("product_id")],
-        15,
+    distinct_categories = categories.agg(F.count("category").alias("n")).select(
+        F.lit(3).alias("rank"), F.lit("categories").alias("label"), "n"
     )
+    overview = rows.unionByName(distinct_products).unionByName(distinct_categories)
+    top = top_n(products, [F.desc_nulls_last("total_quantity"), F.asc_nulls_last("product_id")], 15)
     revenue = number_rows(
         categories.withColumn("revenue", money(F.col("amount_"))),
         [F.desc_nulls_last("revenue"), F.asc_nulls_last("category")],
