@@ -56,7 +56,7 @@ def approx_window_distinct_products(
     )
 
 
-# Exact reference counts (DuckDB) that the estimates are checked against.
+# Exact counts (DuckDB SQL) that the estimates are checked against.
 EXACT_DISTINCT_COUNTS_SQL = """
 SELECT CAST(count(DISTINCT product_id) AS BIGINT) AS products,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
