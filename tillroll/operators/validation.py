@@ -48,17 +48,14 @@ def amount_mismatches(sales: DataFrame) -> DataFrame:
 def duplicate_order_ids(sales: DataFrame) -> DataFrame:
     """Order ids on more than one row, with the number of distinct row versions.
 
-    The rows are hash-partitioned by order_id once; both the per-version count
-    (grouping on all 17 columns, null equal to null) and the per-order count then
-    run inside those partitions, since a partitioning on order_id already
-    clusters any grouping that includes it. One shuffle in total.
+    Two aggregates, each combined inside every task before its shuffle: exact
+    copies collapse to one row per version (grouping on all 17 columns, null
+    equal to null) before the first shuffle, which spreads by the whole row, and
+    the versions of an order collapse to one partial row per task before the
+    shuffle by order_id. An order id repeated on a large share of the rows
+    therefore never lands whole in one task.
     """
-    versions = (
-        sales.select(*SALES_COLUMNS)
-        .repartition("order_id")
-        .groupBy(*SALES_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-    )
+    versions = sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
     per_order = versions.groupBy("order_id").agg(
         F.sum("copies").cast("long").alias("row_count"),
         F.count("*").cast("long").alias("version_count"),
