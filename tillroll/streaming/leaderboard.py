@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import windows as W
-from tillroll.sources.fs import path_exists
+from tillroll.sources.fs import child_names, path_exists
 from tillroll.streaming.jobs import write_once
 from tillroll.streaming.source import FeedSource, apply_trigger
 
 # Frontier (microseconds since the epoch) that marks the input as closed, so
 # every window counts as complete: 9999-12-31 00:00:00 UTC.
 END_OF_INPUT_US = 253_402_214_400_000_000
+HOUR_US = 3_600_000_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,13 @@ class LeaderboardSpec:
 
 
 class Leaderboard:
-    """State folders of one leaderboard job under ``base``."""
+    """State folders of one leaderboard job under ``base``.
+
+    ``partials/window_hour=<h>/version=<v>`` holds the partial sums of batch
+    ``v`` for windows starting in hour ``h`` (hours since the epoch, UTC). A batch reads only the hours it can
+    affect (the newly complete windows and the windows its own rows touched), so
+    its cost does not grow with the length of the stream.
+    """
 
     def __init__(self, spark: SparkSession, base: str, spec: LeaderboardSpec = LeaderboardSpec()):
         self.spark = spark
@@ -60,13 +67,26 @@ class Leaderboard:
         self.progress = f"{self.base}/progress"
         self.board = f"{self.base}/board"
         self.windows = f"{self.base}/windows"
+        self._length: int | None = None
 
     # -- state helpers -------------------------------------------------------
     def _read(self, path: str) -> DataFrame | None:
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
+    def _version_path(self, root: str, version: int) -> str:
+        return f"{root}/version={version:014d}"
+
     def _before(self, version: int) -> tuple[int | None, int | None]:
-        """(latest arrival, frontier) in epoch microseconds, over the batches before ``version``."""
+        """(latest arrival, frontier) in epoch microseconds as recorded before ``version``.
+
+        Each progress row carries the running values, so only the newest earlier
+        row is read: the previous batch's, or the close that followed it.
+        """
+        for candidate in (version - 1, version - 2):
+            path = self._version_path(self.progress, candidate)
+            if candidate >= 0 and path_exists(self.spark, f"{path}/_SUCCESS"):
+                row = self.spark.read.parquet(path).first()
+                return row["max_received_us"], row["frontier_us"]
         progress = self._read(self.progress)
         if progress is None:
             return None, None
@@ -77,17 +97,50 @@ class Leaderboard:
         )
         return row["m"], row["f"]
 
-    def _version_path(self, root: str, version: int) -> str:
-        return f"{root}/version={version:014d}"
+    def _length_us(self) -> int:
+        """Window length in microseconds (``spec.length`` read as a Spark interval)."""
+        if self._length is None:
+            row = self.spark.range(1).select(
+                (F.expr(f"INTERVAL {self.spec.length}").cast("long") * F.lit(1_000_000)).alias("us")
+            ).first()
+            self._length = int(row.us)
+        return self._length
+
+    def _hours_between(self, lo_us: int | None, hi_us: int | None) -> list[int]:
+        """Stored window hours whose windows may start in [lo_us, hi_us]."""
+        hours = [
+            int(n.split("=", 1)[1]) for n in child_names(self.spark, self.partials) if n.startswith("window_hour=")
+        ]
+        lo = None if lo_us is None else lo_us // HOUR_US
+        hi = None if hi_us is None else hi_us // HOUR_US
+        return [h for h in hours if (lo is None or h >= lo) and (hi is None or h <= hi)]
+
+    def _read_hours(self, hours: list[int], version: int) -> DataFrame | None:
+        if not hours:
+            return None
+        paths = [f"{self.partials}/window_hour={h}" for h in sorted(set(hours))]
+        return (
+            self.spark.read.option("basePath", self.partials)
+            .parquet(*paths)
+            .where(F.col("version") <= version)
+        )
 
     # -- one publication step ----------------------------------------------------
     def _publish(
-        self, version: int, prev_frontier: int | None, new_frontier: int, touched: DataFrame | None
+        self,
+        version: int,
+        prev_frontier: int | None,
+        new_frontier: int,
+        touched: DataFrame | None,
+        touched_hours: list[int],
     ) -> None:
-        partials = self._read(self.partials)
+        length = self._length_us()
+        lo = None if prev_frontier is None else prev_frontier - length
+        due_hours = self._hours_between(lo, new_frontier - length + 1)
+        late_hours = touched_hours if prev_frontier is not None else []
+        partials = self._read_hours(due_hours + late_hours, version)
         if partials is None:
             return
-        partials = partials.where(F.col("version") <= version)
         end_us = F.unix_micros("window_end")
         due = partials.where(end_us <= F.lit(new_frontier))
         if prev_frontier is not None:
@@ -121,9 +174,8 @@ class Leaderboard:
         if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
             return
         ok = batch.where(F.col("status") == "ok").select("received_at", "product_id", "quantity")
-        ok = ok.persist()
-        try:
-            partial = W.window_totals(
+        partial = (
+            W.window_totals(
                 ok,
                 "product_id",
                 F.sum("quantity").cast("long"),
@@ -131,22 +183,36 @@ class Leaderboard:
                 length=self.spec.length,
                 slide=self.spec.slide,
             )
-            write_once(partial, self._version_path(self.partials, version))
+            .withColumn("window_hour", F.floor(F.unix_micros("window_start") / F.lit(HOUR_US)).cast("long"))
+            .withColumn("version", F.lit(version).cast("long"))
+        ).persist()
+        try:
+            # Rewrites only this batch's (hour, version) folders, so a replay is safe.
+            (
+                partial.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_hour", "version")
+                .parquet(self.partials)
+            )
+            stats = partial.agg(
+                F.max(F.unix_micros("window_end")).alias("last_end"),
+                F.collect_set("window_hour").alias("hours"),
+            ).first()
             batch_max = ok.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            prev_max, prev_frontier = self._before(version)
+            latest = max([t for t in (prev_max, batch_max) if t is not None], default=None)
+            if prev_frontier is not None and prev_frontier >= END_OF_INPUT_US:
+                frontier = prev_frontier
+            elif latest is not None:
+                frontier = latest - int(self.spec.lateness_seconds) * 1_000_000
+            else:
+                frontier = prev_frontier
+            if frontier is not None:
+                touched = partial.select("window_start", "window_end")
+                self._publish(version, prev_frontier, frontier, touched, list(stats["hours"] or []))
+            self._record(version, latest, frontier)
         finally:
-            ok.unpersist()
-        prev_max, prev_frontier = self._before(version)
-        latest = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        if prev_frontier is not None and prev_frontier >= END_OF_INPUT_US:
-            frontier = prev_frontier
-        elif latest is not None:
-            frontier = latest - int(self.spec.lateness_seconds) * 1_000_000
-        else:
-            frontier = prev_frontier
-        touched = self.spark.read.parquet(self._version_path(self.partials, version))
-        if frontier is not None:
-            self._publish(version, prev_frontier, frontier, touched)
-        self._record(version, latest, frontier)
+            partial.unpersist()
 
     # -- driving the stream -------------------------------------------------------------
     def start(self, source: FeedSource, trigger: str = "available", wait: bool = True) -> StreamingQuery:
@@ -169,7 +235,7 @@ class Leaderboard:
         if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
             return
         prev_max, prev_frontier = self._before(version)
-        self._publish(version, prev_frontier, END_OF_INPUT_US, None)
+        self._publish(version, prev_frontier, END_OF_INPUT_US, None, [])
         self._record(version, prev_max, END_OF_INPUT_US)
 
     def published(self) -> DataFrame:
