@@ -45,9 +45,10 @@ def test_running_totals_and_audit_across_restarts(spark):
     for specs in batches:
         _feed(spark, specs, seq).coalesce(1).write.mode("append").parquet(landing)
         seq += len(specs)
-        jobs.start_running_totals(spark, source, totals)
+        jobs.start_running_totals(spark, source, totals, snapshot_every=2)
         jobs.start_ingest_audit(spark, source, audit)
-    jobs.start_running_totals(spark, source, totals)
+    jobs.start_running_totals(spark, source, totals, snapshot_every=2)
+    assert os.path.isdir(os.path.join(totals.table, "snapshots"))
     got = {r.product_id: r.total_quantity for r in jobs.read_running_totals(spark, totals.table).collect()}
     assert got == {"P1": 5, "P2": 6}
     counts = {r.status: r.row_count for r in jobs.read_ingest_audit(spark, audit.table).collect()}

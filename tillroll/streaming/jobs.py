@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import ingest
 from tillroll.operators.windows import parse_feed
-from tillroll.sources.fs import is_committed, path_exists
+from tillroll.sources.fs import child_names, is_committed, path_exists
 from tillroll.streaming.source import FeedSource, apply_trigger
 
 
@@ -148,28 +148,55 @@ def read_ingest_audit(spark: SparkSession, table: str) -> DataFrame:
             ]
         )
     )
-    if not path_exists(spark, table):
+    newest = _newest_committed(spark, table, "batch=")
+    if newest is None:
         zeros = spark.range(1).select(*[F.lit(0).alias(s) for s in ingest.STATUSES])
         return zeros.select(stacked)
-    snapshots = spark.read.parquet(table)
-    latest = snapshots.orderBy(F.desc("batch_id")).limit(1)
-    return latest.select(stacked)
+    return spark.read.parquet(f"{table}/batch={newest:012d}").select(stacked)
+
+
+def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the committed ``<prefix><id>`` sub-folders of ``folder``, ascending."""
+    ids = [int(n[len(prefix):]) for n in child_names(spark, folder) if n.startswith(prefix)]
+    return [i for i in sorted(ids) if is_committed(spark, f"{folder}/{prefix}{i:012d}")]
+
+
+def _newest_committed(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    ids = [int(n[len(prefix):]) for n in child_names(spark, folder) if n.startswith(prefix)]
+    for i in sorted(ids, reverse=True):
+        if is_committed(spark, f"{folder}/{prefix}{i:012d}"):
+            return i
+    return None
 
 
 def start_running_totals(
-    spark: SparkSession, source: FeedSource, paths: StreamPaths, trigger: str = "available", wait: bool = True
+    spark: SparkSession,
+    source: FeedSource,
+    paths: StreamPaths,
+    trigger: str = "available",
+    wait: bool = True,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Running units per product since the start of the feed.
 
     Spark keeps the per-product sums in its checkpointed state store; update mode
-    hands each batch only the products that changed, which are appended as one
-    folder per batch. The current table is each product's latest value.
+    hands each batch only the products that changed, which are written to
+    ``updates/batch=<id>``. Every ``snapshot_every`` batches the current table is
+    written to ``snapshots/upto=<id>``, so reading the current totals takes one
+    snapshot plus the updates after it.
     """
     parsed = parsed_feed_stream(spark, source).where(F.col("status") == "ok")
     totals = parsed.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("total_quantity"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{paths.table}/batch={batch_id:012d}")
+        write_once(
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+            f"{paths.table}/updates/batch={batch_id:012d}",
+        )
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            snapshot = f"{paths.table}/snapshots/upto={batch_id:012d}"
+            if not is_committed(spark, snapshot):
+                write_once(read_running_totals(spark, paths.table, upto=batch_id), snapshot)
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -179,11 +206,34 @@ def start_running_totals(
     return _run(apply_trigger(writer, trigger).start(), wait)
 
 
-def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Each product's latest running total."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "product_id string, total_quantity bigint")
-    updates = spark.read.parquet(table)
-    return updates.groupBy("product_id").agg(
+def read_running_totals(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Each product's latest running total (as of batch ``upto`` when given)."""
+    empty = spark.createDataFrame([], "product_id string, total_quantity bigint")
+    snaps = [i for i in _committed_ids(spark, f"{table}/snapshots", "upto=") if upto is None or i <= upto]
+    base_id = snaps[-1] if snaps else -1
+    updates = [
+        i
+        for i in _committed_ids(spark, f"{table}/updates", "batch=")
+        if i > base_id and (upto is None or i <= upto)
+    ]
+    parts = []
+    if snaps:
+        parts.append(
+            spark.read.parquet(f"{table}/snapshots/upto={base_id:012d}").withColumn(
+                "batch_id", F.lit(base_id).cast("long")
+            )
+        )
+    if updates:
+        parts.append(
+            spark.read.parquet(*[f"{table}/updates/batch={i:012d}" for i in updates]).select(
+                "product_id", "total_quantity", "batch_id"
+            )
+        )
+    if not parts:
+        return empty
+    combined = parts[0]
+    for extra in parts[1:]:
+        combined = combined.unionByName(extra)
+    return combined.groupBy("product_id").agg(
         F.max_by("total_quantity", "batch_id").alias("total_quantity")
     )
