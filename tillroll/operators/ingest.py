@@ -262,3 +262,59 @@ per_job AS (
 )
 SELECT * FROM per_job WHERE status IN ('short', 'malformed', 'empty_key')
 """
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each raw line's fields by the line jobs' split: (file_name, line_no, fields, field_count)."""
+    fields = split_fields(F.col("line"))
+    return lines.select("file_name", "line_no", fields.alias("fields")).withColumn(
+        "field_count", F.size("fields")
+    )
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """The lines whose first field is not exactly ``order_id`` (stray headers included)."""
+    first = field(split_fields(F.col("line")), 1)
+    return lines.where(first != F.lit("order_id")).select("file_name", "line_no", "line")
+
+
+def valid_rows(lines: DataFrame) -> DataFrame:
+    """The lines each job can use, with the job's key and number:
+    (file_name, line_no, job, key, number), number as DECIMAL(38,6)."""
+    product = with_job_status(lines, PRODUCT_JOB).where(F.col("status") == "ok").select(
+        "file_name",
+        "line_no",
+        F.lit(PRODUCT_JOB.name).alias("job"),
+        F.col("product_id").alias("key"),
+        F.col("quantity").cast("decimal(38,6)").alias("number"),
+    )
+    category = with_job_status(lines, CATEGORY_JOB).where(F.col("status") == "ok").select(
+        "file_name",
+        "line_no",
+        F.lit(CATEGORY_JOB.name).alias("job"),
+        F.col("category").alias("key"),
+        F.col("amount").alias("number"),
+    )
+    return product.unionByName(category)
+
+
+SPLIT_FIELDS_SQL = r"""
+SELECT file_name, line_no, f AS fields, CAST(len(f) AS INTEGER) AS field_count
+FROM (SELECT file_name, line_no,
+             string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',') AS f
+      FROM txn_lines)
+"""
+
+DROP_HEADER_SQL = r"""
+SELECT file_name, line_no, line FROM txn_lines
+WHERE string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',')[1] <> 'order_id'
+"""
+
+VALID_ROWS_SQL = f"""
+WITH classified AS ({CLASSIFIED_LINES_SQL})
+SELECT file_name, line_no, 'product' AS job, pkey AS key, CAST(CAST(qty AS INTEGER) AS DECIMAL(38,6)) AS number
+FROM classified WHERE product_status = 'ok'
+UNION ALL
+SELECT file_name, line_no, 'category', ckey, CAST(amt AS DECIMAL(38,6))
+FROM classified WHERE category_status = 'ok'
+"""

@@ -40,6 +40,11 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn("month", order_month(F.col("order_date")))
 
 
+def order_months(sales: DataFrame) -> DataFrame:
+    """Each row's order id and date with its calendar month ``yyyy-MM``."""
+    return with_month(sales).select("order_id", "order_date", "month")
+
+
 def product_quantity(sales: DataFrame) -> DataFrame:
     """Units per product: 64-bit sum of quantity, negatives included."""
     return sales.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("total_quantity"))
@@ -222,6 +227,10 @@ def half_even_rate_sql(part: str, whole: str) -> str:
     return _HALF_EVEN_RATE.format(part=part, whole=whole)
 
 
+ORDER_MONTH_SQL = """
+SELECT order_id, order_date, strftime(order_date, '%Y-%m') AS month FROM transactions
+"""
+
 PRODUCT_QUANTITY_SQL = """
 SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM transactions GROUP BY product_id

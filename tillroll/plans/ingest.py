@@ -26,3 +26,18 @@ def parse_category_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts per job and status; every line is accounted for."""
     return ingest.ingest_audit(txn_lines(spark, data_dir))
+
+
+def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line split into its fields the way the line jobs read it."""
+    return ingest.split_lines(txn_lines(spark, data_dir))
+
+
+def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines that are not header lines."""
+    return ingest.drop_headers(txn_lines(spark, data_dir))
+
+
+def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines each job can use, with the job's key and number."""
+    return ingest.valid_rows(txn_lines(spark, data_dir))

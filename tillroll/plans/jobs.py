@@ -129,15 +129,26 @@ def export_key_value_view(spark: SparkSession, lines: DataFrame, output_path: st
     return JobResult(view=read_numbered_lines(spark, output_path), output=output_path)
 
 
-def line_top_products_job(lines: DataFrame, n: int = 10) -> tuple[DataFrame, DataFrame]:
+def line_top_products_job(spark: SparkSession, lines: DataFrame, n: int = 10) -> JobResult:
     """Top ``n`` products by units over the ``ok`` product lines, and the number of
-    distinct products among those lines."""
-    totals = product_totals_from_lines(lines)
+    distinct products among those lines, in one pass.
+
+    The distinct count is observed on the per-product totals while the top-n runs,
+    so the lines are parsed and aggregated once; only the ``n`` best rows reach the
+    driver.
+    """
+    observed = Observation("line_top_products")
+    totals = product_totals_from_lines(lines).observe(
+        observed, F.count("*").alias("distinct_products")
+    )
     top = top_n(totals, [F.desc("total_quantity"), F.asc("product_id")], n).select(
         "rank", "product_id", "total_quantity"
     )
-    distinct = totals.agg(F.count("*").alias("distinct_products"))
-    return top, distinct
+    rows = top.collect()
+    counters = {k: int(v) for k, v in observed.get.items()}
+    log.info("distinct products among valid lines: %s", counters["distinct_products"])
+    view = spark.createDataFrame(rows, "rank int, product_id string, total_quantity bigint")
+    return JobResult(view=view, output="", counters=counters)
 
 
 def load_typed_sales(spark: SparkSession, lines: DataFrame, output_path: str) -> JobResult:
@@ -164,9 +175,7 @@ def export_key_value_view_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def line_top_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 products over the valid product lines of ``txn_lines``."""
-    top, distinct = line_top_products_job(txn_lines(spark, data_dir))
-    log.info("distinct products among valid lines: %s", distinct.first()[0])
-    return top
+    return line_top_products_job(spark, txn_lines(spark, data_dir)).view
 
 
 def load_typed_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:

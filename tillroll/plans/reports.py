@@ -8,6 +8,11 @@ from tillroll.operators import reports, summary
 from tillroll.sources.tables import transactions
 
 
+def order_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's calendar month of the order date."""
+    return reports.order_months(transactions(spark, data_dir))
+
+
 def product_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units sold per product."""
     return reports.product_quantity(transactions(spark, data_dir))
