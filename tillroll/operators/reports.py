@@ -13,7 +13,7 @@ rows) costs one partial row per task, not a skewed reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent_half_even
@@ -212,6 +212,58 @@ def product_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_category_conflicts(sales: DataFrame) -> DataFrame:
+    """Products sold under more than one category, one row per (product, category).
+
+    Only non-null product ids and categories count, compared as stored. The
+    per-pair counts aggregate map-side; the category count per product is a
+    window over the few pairs of each product.
+    """
+    pairs = (
+        sales.where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
+        .groupBy("product_id", "category")
+        .agg(F.count("*").alias("row_count"))
+    )
+    counted = pairs.withColumn(
+        "category_count", F.count("*").over(Window.partitionBy("product_id")).cast("long")
+    )
+    return counted.where(F.col("category_count") > 1).select(
+        "product_id", "category", "row_count", "category_count"
+    )
+
+
+def payment_mix(sales: DataFrame) -> DataFrame:
+    """Orders and revenue per (payment method, region), with their shares of all
+    orders and all revenue (percent, unrounded)."""
+    per = sales.groupBy("payment_method", "region").agg(
+        F.count("*").alias("order_count"), F.sum("total_amount").alias("raw")
+    )
+    orders_total = per.select(F.sum("order_count")).scalar()
+    revenue_total = per.select(F.sum("raw")).scalar()
+    return per.select(
+        "payment_method",
+        "region",
+        "order_count",
+        money(F.col("raw")).alias("revenue"),
+        (F.col("order_count").cast("double") * 100.0 / orders_total.cast("double")).alias("order_share_pct"),
+        _share(F.col("raw"), revenue_total).alias("revenue_share_pct"),
+    )
+
+
+def customer_activity(sales: DataFrame) -> DataFrame:
+    """Orders, units and revenue per customer, with the first and last order month
+    and the number of distinct months with an order (repeat buyers have several)."""
+    month = order_month(F.col("order_date"))
+    return sales.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        money(F.sum("total_amount")).alias("revenue"),
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+        F.count_distinct(month).alias("active_months"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a table ``transactions``.
 
@@ -356,3 +408,33 @@ SELECT product_id, CAST(count(*) AS BIGINT) AS order_count,
        CAST(round(sum(total_amount), 2) AS DECIMAL(38,2)) AS revenue
 FROM transactions GROUP BY product_id
 """
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = """
+SELECT product_id, category, row_count, category_count FROM (
+  SELECT product_id, category, CAST(count(*) AS BIGINT) AS row_count,
+         CAST(count(*) OVER (PARTITION BY product_id) AS BIGINT) AS category_count
+  FROM transactions WHERE product_id IS NOT NULL AND category IS NOT NULL
+  GROUP BY product_id, category)
+WHERE category_count > 1
+"""
+
+PAYMENT_MIX_SQL = """
+WITH per AS (SELECT payment_method, region, CAST(count(*) AS BIGINT) AS order_count,
+                    sum(total_amount) AS raw FROM transactions GROUP BY 1, 2),
+tot AS (SELECT sum(order_count) AS n, sum(raw) AS r FROM per)
+SELECT payment_method, region, order_count, CAST(round(raw, 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(order_count AS DOUBLE) * 100.0 / CAST(n AS DOUBLE) AS order_share_pct,
+       CASE WHEN raw IS NULL OR r IS NULL OR r = 0 THEN NULL
+            ELSE CAST(raw AS DOUBLE) * 100.0 / CAST(r AS DOUBLE) END AS revenue_share_pct
+FROM per, tot
+"""
+
+CUSTOMER_ACTIVITY_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(round(sum(total_amount), 2) AS DECIMAL(38,2)) AS revenue,
+       min(strftime(order_date, '%Y-%m')) AS first_month,
+       max(strftime(order_date, '%Y-%m')) AS last_month,
+       CAST(count(DISTINCT strftime(order_date, '%Y-%m')) AS BIGINT) AS active_months
+FROM transactions GROUP BY customer_id
+"""

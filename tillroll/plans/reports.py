@@ -106,3 +106,18 @@ def sales_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview, top 15 products, category revenue, busiest months and return rates."""
     return summary.local_sales_summary(transactions(spark, data_dir))
+
+
+def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold under more than one category, with the rows per category."""
+    return reports.product_category_conflicts(transactions(spark, data_dir))
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per payment method and region, with their shares."""
+    return reports.payment_mix(transactions(spark, data_dir))
+
+
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue and active months per customer."""
+    return reports.customer_activity(transactions(spark, data_dir))
