@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, ok_feed_products
 
-# Relative standard deviation of the sketches: 1 %, so a 5 % error bound holds
-# with a wide margin.
-SKETCH_RSD = 0.01
+# Relative standard deviation of the sketches: 1.5 % (2^13 registers), so a 5 %
+# error bound lies more than four standard deviations away.
+SKETCH_RSD = 0.015
 
 
 def approx_distinct_counts(sales: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:

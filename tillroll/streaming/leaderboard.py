@@ -150,17 +150,19 @@ class Leaderboard:
             late = touched.where(end_us <= F.lit(prev_frontier))
             windows = windows.unionByName(late.select("window_start"))
         windows = windows.distinct()
+        tag = F.lit(version).cast("long").alias("published_version")
+        windows_path = self._version_path(self.windows, version)
+        write_once(windows.select("window_start", tag), windows_path)
+        chosen = self.spark.read.parquet(windows_path).select("window_start")
         totals = (
-            partials.join(windows, "window_start", "left_semi")
+            partials.join(chosen, "window_start", "left_semi")
             .groupBy("window_start", "window_end", "product_id")
             .agg(F.sum("total_quantity").cast("long").alias("total_quantity"))
         )
         top = W.top_per_window(totals, self.spec.n)
         if self.spec.threshold is not None:
             top = W.spikes(top, self.spec.threshold)
-        tag = F.lit(version).cast("long").alias("published_version")
         write_once(top.select("*", tag), self._version_path(self.board, version))
-        write_once(windows.select("window_start", tag), self._version_path(self.windows, version))
 
     def _record(self, version: int, max_received_us: int | None, frontier_us: int | None) -> None:
         row = self.spark.createDataFrame(
@@ -174,17 +176,23 @@ class Leaderboard:
         if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
             return
         ok = batch.where(F.col("status") == "ok").select("received_at", "product_id", "quantity")
+        w = F.window("received_at", self.spec.length, self.spec.slide)
         partial = (
-            W.window_totals(
-                ok,
+            ok.withColumn("_w", w)
+            .groupBy("_w", "product_id")
+            .agg(
+                F.sum("quantity").cast("long").alias("total_quantity"),
+                F.max(F.unix_micros("received_at")).alias("last_received_us"),
+            )
+            .select(
+                F.col("_w.start").alias("window_start"),
+                F.col("_w.end").alias("window_end"),
                 "product_id",
-                F.sum("quantity").cast("long"),
                 "total_quantity",
-                length=self.spec.length,
-                slide=self.spec.slide,
+                "last_received_us",
+                F.floor(F.unix_micros(F.col("_w.start")) / F.lit(HOUR_US)).cast("long").alias("window_hour"),
+                F.lit(version).cast("long").alias("version"),
             )
-            .withColumn("window_hour", F.floor(F.unix_micros("window_start") / F.lit(HOUR_US)).cast("long"))
-            .withColumn("version", F.lit(version).cast("long"))
         ).persist()
         try:
             # Rewrites only this batch's (hour, version) folders, so a replay is safe.
@@ -195,10 +203,10 @@ class Leaderboard:
                 .parquet(self.partials)
             )
             stats = partial.agg(
-                F.max(F.unix_micros("window_end")).alias("last_end"),
+                F.max("last_received_us").alias("batch_max"),
                 F.collect_set("window_hour").alias("hours"),
             ).first()
-            batch_max = ok.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            batch_max = stats["batch_max"]
             prev_max, prev_frontier = self._before(version)
             latest = max([t for t in (prev_max, batch_max) if t is not None], default=None)
             if prev_frontier is not None and prev_frontier >= END_OF_INPUT_US:
