@@ -147,10 +147,15 @@ def test_generator_is_repeatable_and_well_spread(spark):
             != F.round(F.col("price") * F.col("quantity") * (F.lit(1) - F.col("discount")), 2)
         ).alias("mispriced"),
         F.countDistinct("order_id").alias("ids"),
+        F.count_if(
+            (F.col("profit_margin") < F.col("total_amount") * F.lit(-0.10))
+            | (F.col("profit_margin") > F.col("total_amount") * F.lit(0.40))
+        ).alias("margin_out"),
     ).first()
     assert abs(stats.q1 - 0.55) < 0.01 and abs(stats.ret - 0.05) < 0.01 and abs(stats.toys - 0.5) < 0.01
     assert str(stats.d0) == "2023-01-01" and str(stats.d1) == "2025-12-31"
     assert stats.out_of_band == 0 and stats.mispriced == 0 and stats.ids == 100_000
+    assert stats.margin_out == 0
 
 
 def _write_file(folder, name, lines):

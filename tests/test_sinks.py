@@ -67,6 +67,7 @@ def test_csv_round_trip_keeps_awkward_values(spark):
         ("O1", " C1 ", "P1", 'Home, "Garden"', Decimal("1.50"), Decimal("0.05"), 2, "line\nbreak",
          dt.date(2024, 2, 29), 3, "North", "Yes", Decimal("2.85"), Decimal("2.00"), Decimal("-0.10"), 30, "Other"),
         ("O2", None, None, None, None, None, None, "x" * 5000, None, None, None, None, None, None, None, None, None),
+        ("O3", "", "P3", "Toys", None, None, 1, " ", None, None, "", None, None, None, None, None, None),
     ]
     df = spark.createDataFrame(rows, SALES_SCHEMA)
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "sales")
@@ -74,7 +75,11 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     second = jobs.export_sales_csv(spark, df.limit(1), out)
     assert second.view.count() == 1
     again = jobs.export_sales_csv(spark, df, out).view
-    assert again.exceptAll(df).count() == 0 and df.exceptAll(again).count() == 0
+    # Empty strings come back as null; everything else unchanged.
+    expected = df.select(
+        *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+    )
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
     assert first.output == out
 
 

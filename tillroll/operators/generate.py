@@ -124,7 +124,11 @@ def generate_sales(
         pick(GENDERS, u("gender")).alias("customer_gender"),
     )
     exact_total = F.col("price") * F.col("quantity").cast("decimal(10,0)") * (F.lit(1) - F.col("discount"))
-    priced = typed.withColumn("total_amount", F.round(exact_total, 2).cast("decimal(18,2)")).withColumn(
-        "profit_margin", F.round(F.col("total_amount") * F.col("_rate"), 2).cast("decimal(18,2)")
-    )
+    priced = typed.withColumn("total_amount", F.round(exact_total, 2).cast("decimal(18,2)"))
+    # Keep the rounded margin inside [low × amount, high × amount] (amounts are positive).
+    total = F.col("total_amount")
+    upper = F.floor(total * F.lit(int(round(MARGIN_RATE[1] * 100)))) / F.lit(100)
+    lower = F.ceil(total * F.lit(int(round(MARGIN_RATE[0] * 100)))) / F.lit(100)
+    margin = F.least(F.greatest(F.round(total * F.col("_rate"), 2), lower), upper)
+    priced = priced.withColumn("profit_margin", margin.cast("decimal(18,2)"))
     return priced.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in SALES_FIELDS])

@@ -89,7 +89,8 @@ def write_sales_csv(df: DataFrame, path: str) -> None:
     """Write sales rows as UTF-8 CSV with a header, replacing whatever is at ``path``.
 
     Values holding a comma, quote or line break are quoted with inner quotes
-    doubled; surrounding spaces are kept; nulls are empty fields.
+    doubled; surrounding spaces are kept; nulls and empty strings are empty
+    fields (so an empty string reads back as null).
     """
     (
         df.write.mode("overwrite")
@@ -98,6 +99,7 @@ def write_sales_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")
         .option("maxRecordsPerFile", str(MAX_ROWS_PER_FILE))
         .csv(path)

@@ -83,7 +83,8 @@ def start_archive(
         "received_at",
         "line",
         "status",
-        F.to_date(F.col("received_at")).alias("received_date"),
+        # The UTC calendar date, whatever the session's time zone.
+        F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("received_date"),
     )
     writer = (
         out.writeStream.format("parquet")
