@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
+
 
 def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1.
@@ -40,11 +42,17 @@ def number_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
 
     The rows are range-partitioned and sorted; each partition is numbered locally
     and shifted by the row count of the partitions before it. Only the per-partition
-    counts (one row per partition) are combined centrally. ``order`` must be a
-    total order (unique keys) for the numbering to be repeatable.
+    counts (one row per partition) are combined centrally. The sorted, tagged rows
+    are checkpointed to the session's checkpoint folder first, so the counts and
+    the numbering read the very same partitions even if a stage is re-run or
+    adaptive execution splits the work differently. ``order`` must be a total
+    order (unique keys) for the numbering to be repeatable.
     """
-    ordered = df.orderBy(*order).withColumns(
-        {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
+    checkpoint_root(df.sparkSession)
+    ordered = (
+        df.orderBy(*order)
+        .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     offsets = sizes.withColumn(
