@@ -108,3 +108,18 @@ def test_stream_leaderboard_equals_batch_across_restarts(spark):
 )
 def test_window_queries_match_reference_sql(spark, data_dir, duck_for, name, sql):
     assert_same_rows(getattr(window_plans, name)(spark, data_dir), duck_for(data_dir), sql)
+
+
+def test_feed_gaps_match_brute_force(spark):
+    # Made-up arrivals: bursts with silences of several lengths, some across hour boundaries.
+    seconds = [0, 0.2, 0.3, 7.0, 7.1, 20.0, 3599.5, 3600.2, 3612.0, 7300.0, 7300.4]
+    events = [(s, "P1", 1) for s in seconds]
+    rows = []
+    for i, (sec, product, qty) in enumerate(events):
+        t = BASE + dt.timedelta(seconds=sec)
+        rows.append((i, t, t, f"O{i},C1,{product},Toys,5,0,{qty},UPI,2024-01-01,3,North,No,5.00,2,1,30,Male"))
+    feed = spark.createDataFrame(rows, "seq long, received_at timestamp, stored_at timestamp, line string")
+    for gap in (0.5, 5.0, 12.0, 100.0):
+        got = sorted(round(r.gap_seconds, 6) for r in W.feed_gaps(feed, gap).collect())
+        want = sorted(round(b - a, 6) for a, b in zip(seconds, seconds[1:]) if b - a > gap)
+        assert got == want, gap

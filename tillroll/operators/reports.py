@@ -264,6 +264,29 @@ def customer_activity(sales: DataFrame) -> DataFrame:
     )
 
 
+def delivery_time_report(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Delivery days per (region, category): rows, rows with a delivery time, mean
+    and longest delivery, and the percentage delivered after ``late_after_days``
+    (half to even, one decimal, over the rows with a delivery time)."""
+    days = F.col("delivery_time_days")
+    per = sales.groupBy("region", "category").agg(
+        F.count("*").alias("order_count"),
+        F.count(days).alias("timed_count"),
+        F.avg(days).alias("avg_delivery_days"),
+        F.max(days).alias("max_delivery_days"),
+        F.count_if(days > F.lit(late_after_days)).alias("_late"),
+    )
+    return per.select(
+        "region",
+        "category",
+        "order_count",
+        "timed_count",
+        "avg_delivery_days",
+        "max_delivery_days",
+        percent_half_even(F.col("_late"), F.col("timed_count")).alias("late_rate_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a table ``transactions``.
 
@@ -438,3 +461,13 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS order_count,
        CAST(count(DISTINCT strftime(order_date, '%Y-%m')) AS BIGINT) AS active_months
 FROM transactions GROUP BY customer_id
 """
+
+DELIVERY_TIME_REPORT_SQL = f"""
+SELECT region, category, order_count, timed_count, avg_delivery_days, max_delivery_days,
+       CASE WHEN timed_count > 0 THEN {half_even_rate_sql("late", "timed_count")} END AS late_rate_pct
+FROM (SELECT region, category, CAST(count(*) AS BIGINT) AS order_count,
+             CAST(count(delivery_time_days) AS BIGINT) AS timed_count,
+             avg(delivery_time_days) AS avg_delivery_days, max(delivery_time_days) AS max_delivery_days,
+             CAST(count(*) FILTER (WHERE delivery_time_days > 7) AS BIGINT) AS late
+      FROM transactions GROUP BY 1, 2)
+"""

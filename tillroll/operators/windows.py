@@ -9,7 +9,7 @@ so a product flooding one window (a flash sale) costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
@@ -151,6 +151,44 @@ def late_rows(feed: DataFrame, delay_seconds: float = 10.0) -> DataFrame:
     )
 
 
+def feed_gaps(feed: DataFrame, gap_seconds: float = 5.0) -> DataFrame:
+    """Stretches longer than ``gap_seconds`` with no arrivals in the feed.
+
+    One row per gap: gap_start (the last arrival before it), gap_end (the first
+    arrival after it) and gap_seconds. Arrivals are first reduced to the earliest
+    and latest time per bucket of ``gap_seconds`` (combined map-side, so a burst
+    of rows costs one partial row per task); a longer gap always lies between two
+    different buckets, so comparing neighbouring buckets is exact. Neighbours are
+    compared within each hour and, through one row per hour, across hours.
+    """
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    gap_us = int(round(gap_seconds * 1_000_000))
+    us = F.unix_micros("received_at")
+    buckets = (
+        feed.where(F.col("received_at").isNotNull())
+        .groupBy(F.floor(us / F.lit(gap_us)).alias("bucket"))
+        .agg(F.min(us).alias("lo"), F.max(us).alias("hi"))
+        .withColumn("hour", F.floor(F.col("lo") / F.lit(3_600_000_000)))
+    )
+    within = Window.partitionBy("hour").orderBy("bucket")
+    inner = buckets.select(
+        F.col("hi").alias("start_us"), F.lead("lo").over(within).alias("end_us")
+    )
+    hours = buckets.groupBy("hour").agg(F.min("lo").alias("first"), F.max("hi").alias("last"))
+    across = hours.select(
+        F.col("last").alias("start_us"), F.lead("first").over(Window.orderBy("hour")).alias("end_us")
+    )
+    pairs = inner.unionByName(across).where(
+        F.col("end_us").isNotNull() & (F.col("end_us") - F.col("start_us") > F.lit(gap_us))
+    )
+    return pairs.select(
+        F.timestamp_micros("start_us").alias("gap_start"),
+        F.timestamp_micros("end_us").alias("gap_end"),
+        ((F.col("end_us") - F.col("start_us")).cast("double") / 1_000_000.0).alias("gap_seconds"),
+    )
+
+
 # Reference SQL (DuckDB) over ``txn_feed``; ``FEED_SQL`` applies both jobs' rules.
 FEED_SQL = r"""
 WITH split AS (
@@ -256,3 +294,11 @@ GROUP BY s.status
 STREAM_RUNNING_TOTALS_SQL = f"""
 SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM ({OK_FEED_SQL}) GROUP BY 1
 """
+
+FEED_GAPS_SQL = """
+SELECT received_at AS gap_start, nxt AS gap_end,
+       (epoch_us(nxt) - epoch_us(received_at)) / 1e6 AS gap_seconds
+FROM (SELECT received_at, lead(received_at) OVER (ORDER BY received_at) AS nxt
+      FROM txn_feed WHERE received_at IS NOT NULL)
+WHERE epoch_us(nxt) - epoch_us(received_at) > 5000000
+"""

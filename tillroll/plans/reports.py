@@ -121,3 +121,8 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue and active months per customer."""
     return reports.customer_activity(transactions(spark, data_dir))
+
+
+def delivery_time_report(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Delivery days and late-delivery rate per region and category."""
+    return reports.delivery_time_report(transactions(spark, data_dir), late_after_days)
