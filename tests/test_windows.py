@@ -80,7 +80,7 @@ def test_stream_leaderboard_equals_batch_across_restarts(spark):
 
     root = tempfile.mkdtemp(prefix="board-")
     landing = os.path.join(root, "landing")
-    lb = Leaderboard(spark, os.path.join(root, "state"), LeaderboardSpec(lateness_seconds=30))
+    lb = Leaderboard(spark, os.path.join(root, "state"), LeaderboardSpec(lateness_seconds=30, compact_every=2))
     source = FeedSource(landing, None, max_files_per_trigger=1)
     chunks = [[0, 1, 2], [4, 5, 6], [3], [7, 8], [9]]
     for i, chunk in enumerate(chunks):
@@ -93,6 +93,7 @@ def test_stream_leaderboard_equals_batch_across_restarts(spark):
     lb.close()  # closing twice changes nothing
     got = as_multiset(tuple(r) for r in lb.published().collect())
     assert got == expected
+    assert os.path.isdir(os.path.join(root, "state", "compacted"))
 
 
 @pytest.mark.parametrize(

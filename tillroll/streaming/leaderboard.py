@@ -47,6 +47,7 @@ class LeaderboardSpec:
     slide: str = W.WINDOW_SLIDE
     threshold: int | None = None
     lateness_seconds: int = 900
+    compact_every: int = 100
 
 
 class Leaderboard:
@@ -67,6 +68,7 @@ class Leaderboard:
         self.progress = f"{self.base}/progress"
         self.board = f"{self.base}/board"
         self.windows = f"{self.base}/windows"
+        self.compacted = f"{self.base}/compacted"
         self._length: int | None = None
 
     # -- state helpers -------------------------------------------------------
@@ -221,6 +223,8 @@ class Leaderboard:
             self._record(version, latest, frontier)
         finally:
             partial.unpersist()
+        if self.spec.compact_every and batch_id > 0 and batch_id % self.spec.compact_every == 0:
+            self.compact(version)
 
     # -- driving the stream -------------------------------------------------------------
     def start(self, source: FeedSource, trigger: str = "available", wait: bool = True) -> StreamingQuery:
@@ -246,16 +250,87 @@ class Leaderboard:
         self._publish(version, prev_frontier, END_OF_INPUT_US, None, [])
         self._record(version, prev_max, END_OF_INPUT_US)
 
+    def _versions(self, root: str, after: int) -> list[int]:
+        """Committed ``version=<v>`` folders of ``root`` with ``v > after``."""
+        out = []
+        for name in child_names(self.spark, root):
+            if name.startswith("version="):
+                v = int(name.split("=", 1)[1])
+                if v > after and path_exists(self.spark, f"{root}/{name}/_SUCCESS"):
+                    out.append(v)
+        return sorted(out)
+
+    def _latest_compaction(self, upto: int | None = None) -> int | None:
+        ids = []
+        for name in child_names(self.spark, self.compacted):
+            if name.startswith("upto="):
+                v = int(name.split("=", 1)[1])
+                done = path_exists(self.spark, f"{self.compacted}/{name}/windows/_SUCCESS")
+                if done and (upto is None or v <= upto):
+                    ids.append(v)
+        return max(ids) if ids else None
+
+    def _published_parts(self, upto: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+        """(board rows, published windows) as of version ``upto`` (all when None)."""
+        base = self._latest_compaction(upto)
+        boards, windows = [], []
+        if base is not None:
+            boards.append(self.spark.read.parquet(f"{self.compacted}/upto={base:014d}/board"))
+            windows.append(self.spark.read.parquet(f"{self.compacted}/upto={base:014d}/windows"))
+        after = -1 if base is None else base
+        keep = [v for v in self._versions(self.windows, after) if upto is None or v <= upto]
+        board_versions = set(self._versions(self.board, after))
+        if keep:
+            windows.append(self.spark.read.parquet(*[self._version_path(self.windows, v) for v in keep]))
+            with_rows = [v for v in keep if v in board_versions]
+            if with_rows:
+                boards.append(self.spark.read.parquet(*[self._version_path(self.board, v) for v in with_rows]))
+        if not windows:
+            return None, None
+
+        def union(parts: list[DataFrame]) -> DataFrame:
+            out = parts[0]
+            for extra in parts[1:]:
+                out = out.unionByName(extra)
+            return out
+
+        cols = ["window_start", "window_end", "rank", "product_id", "total_quantity", "published_version"]
+        board = union([b.select(*cols) for b in boards]) if boards else None
+        return board, union([w.select("window_start", "published_version") for w in windows])
+
+    def _latest_rows(self, board: DataFrame, windows: DataFrame) -> DataFrame:
+        latest = windows.groupBy("window_start").agg(F.max("published_version").alias("published_version"))
+        return board.join(latest, ["window_start", "published_version"], "left_semi")
+
+    def compact(self, upto: int) -> None:
+        """Write the published table as of version ``upto`` as one compacted copy, so
+        later reads skip the per-batch folders before it."""
+        target = f"{self.compacted}/upto={upto:014d}"
+        if path_exists(self.spark, f"{target}/windows/_SUCCESS"):
+            return
+        board, windows = self._published_parts(upto)
+        if windows is None:
+            return
+        latest = windows.groupBy("window_start").agg(F.max("published_version").alias("published_version"))
+        if board is not None:
+            write_once(self._latest_rows(board, windows), f"{target}/board")
+        else:
+            write_once(
+                self.spark.createDataFrame(
+                    [],
+                    "window_start timestamp, window_end timestamp, rank int, product_id string, "
+                    "total_quantity bigint, published_version long",
+                ),
+                f"{target}/board",
+            )
+        write_once(latest, f"{target}/windows")
+
     def published(self) -> DataFrame:
         """The leaderboard: each window's rows from the batch that published it last."""
         cols = ["window_start", "window_end", "rank", "product_id", "total_quantity"]
-        board = self._read(self.board)
-        published = self._read(self.windows)
-        if board is None or published is None:
+        board, windows = self._published_parts()
+        if board is None or windows is None:
             return self.spark.createDataFrame(
                 [], "window_start timestamp, window_end timestamp, rank int, product_id string, total_quantity bigint"
             )
-        latest = published.groupBy("window_start").agg(
-            F.max("published_version").alias("published_version")
-        )
-        return board.join(latest, ["window_start", "published_version"], "left_semi").select(*cols)
+        return self._latest_rows(board, windows).select(*cols)
