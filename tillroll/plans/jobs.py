@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
@@ -58,18 +58,28 @@ def _line_job(
     aggregate,
     value_type: str,
 ) -> JobResult:
+    """Classify, aggregate and write a key/value view, counting lines per status.
+
+    One aggregate keyed by (status, key) gives both the per-key totals of the
+    ``ok`` lines and one count per bad status; the counters are therefore exact
+    even when a stage is re-run after an executor is lost (unlike accumulators).
+    The aggregate is small (one row per key) and kept for the two uses.
+    """
     _refuse_existing(spark, output_path)
     parsed = ingest.with_job_status(lines, job)
-    observed = Observation(f"{job.name}_job")
-    counted = parsed.observe(
-        observed,
-        F.count("*").alias("lines"),
-        F.count_if(F.col("status") == "malformed").alias("malformed"),
+    grouped = (
+        parsed.groupBy("status", job.key_name)
+        .agg(aggregate.alias(value_name), F.count("*").alias("lines"))
+        .persist()
     )
-    ok = counted.where(F.col("status") == "ok")
-    totals = ok.groupBy(job.key_name).agg(aggregate.alias(value_name))
-    write_key_value_view(spark, totals, job.key_name, F.col(value_name), output_path)
-    counters = {k: int(v) for k, v in observed.get.items()}
+    try:
+        totals = grouped.where(F.col("status") == "ok").select(job.key_name, value_name)
+        write_key_value_view(spark, totals, job.key_name, F.col(value_name), output_path)
+        per_status = {r.status: int(r.n) for r in grouped.groupBy("status").agg(F.sum("lines").alias("n")).collect()}
+    finally:
+        grouped.unpersist()
+    counters = {"lines": sum(per_status.values())}
+    counters.update({status: per_status.get(status, 0) for status in ingest.STATUSES})
     log.info("%s job: %s", job.name, counters)
     view = read_key_value_view(spark, output_path, job.key_name, value_name, value_type)
     return JobResult(view=view, output=output_path, counters=counters)
@@ -131,21 +141,21 @@ def export_key_value_view(spark: SparkSession, lines: DataFrame, output_path: st
 
 def line_top_products_job(spark: SparkSession, lines: DataFrame, n: int = 10) -> JobResult:
     """Top ``n`` products by units over the ``ok`` product lines, and the number of
-    distinct products among those lines, in one pass.
+    distinct products among those lines.
 
-    The distinct count is observed on the per-product totals while the top-n runs,
-    so the lines are parsed and aggregated once; only the ``n`` best rows reach the
-    driver.
+    The lines are parsed and aggregated once; the per-product totals (one row per
+    product) are kept for both the top-n and the distinct count, and only the
+    ``n`` best rows reach the driver.
     """
-    observed = Observation("line_top_products")
-    totals = product_totals_from_lines(lines).observe(
-        observed, F.count("*").alias("distinct_products")
-    )
-    top = top_n(totals, [F.desc("total_quantity"), F.asc("product_id")], n).select(
-        "rank", "product_id", "total_quantity"
-    )
-    rows = top.collect()
-    counters = {k: int(v) for k, v in observed.get.items()}
+    totals = product_totals_from_lines(lines).persist()
+    try:
+        top = top_n(totals, [F.desc("total_quantity"), F.asc("product_id")], n).select(
+            "rank", "product_id", "total_quantity"
+        )
+        rows = top.collect()
+        counters = {"distinct_products": int(totals.count())}
+    finally:
+        totals.unpersist()
     log.info("distinct products among valid lines: %s", counters["distinct_products"])
     view = spark.createDataFrame(rows, "rank int, product_id string, total_quantity bigint")
     return JobResult(view=view, output="", counters=counters)
