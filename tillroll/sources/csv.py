@@ -52,8 +52,11 @@ def typed_sales_from_lines(lines: DataFrame) -> DataFrame:
     record = F.from_csv(
         F.regexp_replace(F.col("line"), r"\r\z", ""), _raw_record_schema().simpleString(), options
     )
+    # The parsed record comes out of a one-element ``inline`` so the header filter
+    # below stays above the parse instead of being pushed under it with the parse
+    # copied into its condition.
     parsed = lines.where(strip(F.col("line")) != F.lit("")).select(
-        "file_name", "line_no", record.alias("r")
+        "file_name", "line_no", F.inline(F.array(F.struct(record.alias("r"))))
     )
     kept = parsed.where(~F.coalesce(F.col("r.order_id") == F.lit("order_id"), F.lit(False)))
     return kept.select(
