@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import ingest
 from tillroll.operators.windows import parse_feed
-from tillroll.sources.fs import child_names, is_committed, path_exists
+from tillroll.sources.fs import child_names, is_committed
 from tillroll.streaming.source import FeedSource, apply_trigger
 
 
