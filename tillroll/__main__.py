@@ -1,8 +1,10 @@
-"""Run one job over a data folder: ``python -m tillroll JOB DATA_DIR [--show N]``.
+"""Run one job: ``python -m tillroll JOB ARG... [--show N] [--master URL]``.
 
-JOB is the name of a function in :mod:`tillroll.plans` (for example
-``top_products``, ``ingest_audit``, ``stream_top5_leaderboard``). The result is
-printed; jobs that write tables put them under the session's checkpoint folder.
+JOB is a function in :mod:`tillroll.plans` (or one of the file jobs listed in the
+README) and ARG its locations: a data folder for most jobs, input and output
+locations for the landed-file jobs. The result is printed; jobs that write
+tables put them where their arguments say, or under the session's checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -10,33 +12,45 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import checks, ingest, jobs, reports, streams, windows
+from pyspark.sql import DataFrame
+
+from tillroll.plans import checks, incremental, ingest, jobs, reports, streams, windows
 from tillroll.session import build_session
+from tillroll.sources import csv
 
-PLAN_MODULES = [reports, ingest, jobs, windows, streams, checks]
+PLAN_MODULES = [reports, ingest, jobs, windows, streams, checks, incremental]
+FILE_JOBS = {"infer_csv_schema": csv.infer_csv_schema}
 
 
 def find_job(name: str):
+    if name in FILE_JOBS:
+        return FILE_JOBS[name]
     for module in PLAN_MODULES:
-        fn = getattr(module, name, None) or getattr(module, f"{name}_query", None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
+        for candidate in (f"{name}_query", name):
+            fn = getattr(module, candidate, None)
+            if callable(fn) and not candidate.startswith("_"):
+                return fn
     return None
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll")
     parser.add_argument("job")
-    parser.add_argument("data_dir")
+    parser.add_argument("args", nargs="+")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
-    args = parser.parse_args(argv)
-    fn = find_job(args.job)
+    opts = parser.parse_args(argv)
+    fn = find_job(opts.job)
     if fn is None:
-        print(f"unknown job: {args.job}", file=sys.stderr)
+        print(f"unknown job: {opts.job}", file=sys.stderr)
         return 2
-    spark = build_session(master=args.master)
-    fn(spark, args.data_dir).show(args.show, truncate=False)
+    spark = build_session(master=opts.master)
+    result = fn(spark, *opts.args)
+    view = result if isinstance(result, DataFrame) else result.view
+    view.show(opts.show, truncate=False)
+    counters = getattr(result, "counters", None)
+    if counters:
+        print(counters)
     return 0
 
 
