@@ -83,3 +83,19 @@ def test_schema_inference_reports_every_column(spark):
     assert schema["order_date"] == "date" and schema["category"] == "string"
     cats = spark.read.option("header", True).option("quote", '"').csv(folder).select(F.collect_set("category")).first()[0]
     assert "Home, Garden" in cats
+
+
+def test_text_feed_is_stamped_and_parsed(spark):
+    root = tempfile.mkdtemp(prefix="text-feed-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "part-1.txt"), "w") as fh:
+        fh.write("O1,C1,P1,Toys,5,0,3,UPI,2024-01-01,3,North,No,5.00,2,1,30,Male\n")
+        fh.write("O2,C1,P2,Toys,5,0,abc,UPI,2024-01-01,3,North,No,5.00,2,1,30,Male\n")
+        fh.write("O3,C1\n")
+    paths = jobs.StreamPaths.under(os.path.join(root, "parsed"))
+    jobs.start_parse(spark, FeedSource(landing, file_format="text"), paths)
+    rows = spark.read.parquet(paths.table).collect()
+    assert sorted(r.status for r in rows) == ["malformed", "ok", "short"]
+    assert all(r.received_at is not None and r.seq is None for r in rows)
+    assert [r.quantity for r in rows if r.status == "ok"] == [3]

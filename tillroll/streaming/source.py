@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.schema import FEED_SCHEMA
@@ -14,22 +15,37 @@ from tillroll.schema import FEED_SCHEMA
 class FeedSource:
     """Where feed files land.
 
-    ``folder`` is watched for new parquet files; ``glob`` narrows which file names
-    count (for a folder that also holds other tables); ``max_files_per_trigger``
-    bounds a micro-batch.
+    ``folder`` is watched for new files; ``glob`` narrows which file names count
+    (for a folder that also holds other tables); ``max_files_per_trigger`` bounds
+    a micro-batch. ``file_format`` is ``"parquet"`` for files of feed rows
+    (seq, received_at, stored_at, line) or ``"text"`` for files of bare CSV lines:
+    those carry no times, so each line is stamped with its micro-batch's time
+    (kept in the checkpoint, so a replayed batch gets the same stamp) and has no seq.
     """
 
     folder: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(FEED_SCHEMA)
+        reader = spark.readStream
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.folder)
+        if self.file_format == "parquet":
+            return reader.schema(FEED_SCHEMA).parquet(self.folder)
+        if self.file_format == "text":
+            lines = reader.option("lineSep", "\n").text(self.folder)
+            arrived = F.current_timestamp()
+            return lines.select(
+                F.lit(None).cast("long").alias("seq"),
+                arrived.alias("received_at"),
+                arrived.alias("stored_at"),
+                F.col("value").alias("line"),
+            )
+        raise ValueError(f"unknown feed file format: {self.file_format}")
 
 
 def feed_table_source(data_dir: str, max_files_per_trigger: int | None = None) -> FeedSource:
