@@ -124,3 +124,36 @@ def test_feed_gaps_match_brute_force(spark):
         got = sorted(round(r.gap_seconds, 6) for r in W.feed_gaps(feed, gap).collect())
         want = sorted(round(b - a, 6) for a, b in zip(seconds, seconds[1:]) if b - a > gap)
         assert got == want, gap
+
+
+def test_replayed_batch_after_a_crash_publishes_once(spark, monkeypatch):
+    feed = feed_df(spark, EDGES + [(200, "E", 7), (260, "B", 9)])
+    parsed = W.parse_feed(feed).where(F.col("status") == "ok")
+    first, second = parsed.where(F.col("seq") < 5), parsed.where(F.col("seq") >= 5)
+
+    def run(base, crash_on):
+        lb = Leaderboard(spark, base, LeaderboardSpec(lateness_seconds=30))
+        original = Leaderboard._record
+        calls = {"n": 0}
+
+        def flaky(self, version, *args):
+            calls["n"] += 1
+            if calls["n"] == crash_on:
+                raise RuntimeError("made-up failure before the batch was recorded")
+            return original(self, version, *args)
+
+        monkeypatch.setattr(Leaderboard, "_record", flaky)
+        lb.handle_batch(first, 0)
+        try:
+            lb.handle_batch(second, 1)
+        except RuntimeError:
+            lb.handle_batch(second, 1)  # the replay of the same batch
+        lb.handle_batch(second, 1)  # a further replay finds it recorded
+        monkeypatch.setattr(Leaderboard, "_record", original)
+        lb.close()
+        return as_multiset(tuple(r) for r in lb.published().collect())
+
+    clean = run(tempfile.mkdtemp(prefix="clean-"), crash_on=None)
+    crashed = run(tempfile.mkdtemp(prefix="crash-"), crash_on=2)
+    expected = as_multiset(tuple(r) for r in W.top_per_window(W.sliding_product_quantity(feed)).collect())
+    assert clean == crashed == expected
