@@ -157,3 +157,17 @@ def test_replayed_batch_after_a_crash_publishes_once(spark, monkeypatch):
     crashed = run(tempfile.mkdtemp(prefix="crash-"), crash_on=2)
     expected = as_multiset(tuple(r) for r in W.top_per_window(W.sliding_product_quantity(feed)).collect())
     assert clean == crashed == expected
+
+
+def test_advance_publishes_idle_windows(spark):
+    feed = feed_df(spark, EDGES)
+    parsed = W.parse_feed(feed).where(F.col("status") == "ok")
+    lb = Leaderboard(spark, tempfile.mkdtemp(prefix="idle-"), LeaderboardSpec(lateness_seconds=30))
+    lb.handle_batch(parsed, 0)
+    assert sorted(board(lb.published())) == [10, 20, 30, 40]
+    base_us = int(BASE.timestamp() * 1_000_000)
+    lb.advance(base_us + 70 * 1_000_000)  # the clock moved on, no new lines
+    assert sorted(board(lb.published())) == [10, 20, 30, 40, 50, 60]
+    lb.advance(base_us + 70 * 1_000_000)  # nothing more to do
+    lb.close()
+    assert sorted(board(lb.published())) == [10, 20, 30, 40, 50, 60, 80, 90, 100]

@@ -36,6 +36,9 @@ from tillroll.streaming.source import FeedSource, apply_trigger
 # every window counts as complete: 9999-12-31 00:00:00 UTC.
 END_OF_INPUT_US = 253_402_214_400_000_000
 HOUR_US = 3_600_000_000
+# Micro-batch ``b`` is recorded as version ``b * BATCH_STRIDE``; the versions in
+# between belong to :meth:`Leaderboard.advance` calls made after that batch.
+BATCH_STRIDE = 1000
 
 
 @dataclass(frozen=True)
@@ -78,26 +81,26 @@ class Leaderboard:
     def _version_path(self, root: str, version: int) -> str:
         return f"{root}/version={version:014d}"
 
+    def _recorded_versions(self) -> list[int]:
+        versions = []
+        for name in child_names(self.spark, self.progress):
+            if name.startswith("version="):
+                v = int(name.split("=", 1)[1])
+                if path_exists(self.spark, f"{self.progress}/{name}/_SUCCESS"):
+                    versions.append(v)
+        return sorted(versions)
+
     def _before(self, version: int) -> tuple[int | None, int | None]:
         """(latest arrival, frontier) in epoch microseconds as recorded before ``version``.
 
         Each progress row carries the running values, so only the newest earlier
-        row is read: the previous batch's, or the close that followed it.
+        row is read.
         """
-        for candidate in (version - 1, version - 2):
-            path = self._version_path(self.progress, candidate)
-            if candidate >= 0 and path_exists(self.spark, f"{path}/_SUCCESS"):
-                row = self.spark.read.parquet(path).first()
-                return row["max_received_us"], row["frontier_us"]
-        progress = self._read(self.progress)
-        if progress is None:
+        earlier = [v for v in self._recorded_versions() if v < version]
+        if not earlier:
             return None, None
-        row = (
-            progress.where(F.col("version") < version)
-            .agg(F.max("max_received_us").alias("m"), F.max("frontier_us").alias("f"))
-            .first()
-        )
-        return row["m"], row["f"]
+        row = self.spark.read.parquet(self._version_path(self.progress, earlier[-1])).first()
+        return row["max_received_us"], row["frontier_us"]
 
     def _length_us(self) -> int:
         """Window length in microseconds (``spec.length`` read as a Spark interval)."""
@@ -174,7 +177,7 @@ class Leaderboard:
 
     # -- the per-batch handler -------------------------------------------------------
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = 2 * batch_id
+        version = batch_id * BATCH_STRIDE
         if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
             return
         ok = batch.where(F.col("status") == "ok").select("received_at", "product_id", "quantity")
@@ -237,18 +240,30 @@ class Leaderboard:
             query.awaitTermination()
         return query
 
-    def close(self) -> None:
-        """The input has ended: publish every window not yet complete."""
-        progress = self._read(self.progress)
-        if progress is None:
+    def advance(self, until_us: int) -> None:
+        """Publish every window ending at or before ``until_us`` (epoch microseconds).
+
+        A live stream with no new lines runs no micro-batches, so its frontier
+        stands still; calling this with the current time minus the allowed lateness
+        publishes the windows that have become complete meanwhile. It is recorded
+        like a batch (the version after the last one), so it is never repeated.
+        """
+        recorded = self._recorded_versions()
+        if not recorded:
             return
-        last = progress.agg(F.max("version")).first()[0]
-        version = last + 1 if last % 2 == 0 else last
-        if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
+        last = recorded[-1]
+        prev_max, prev_frontier = self._before(last + 1)
+        if prev_frontier is not None and prev_frontier >= until_us:
             return
-        prev_max, prev_frontier = self._before(version)
-        self._publish(version, prev_frontier, END_OF_INPUT_US, None, [])
-        self._record(version, prev_max, END_OF_INPUT_US)
+        version = last + 1
+        if version % BATCH_STRIDE == 0:
+            raise RuntimeError("too many advances since the last micro-batch")
+        self._publish(version, prev_frontier, until_us, None, [])
+        self._record(version, prev_max, until_us)
+
+    def close(self) -> None:
+        """The input has ended: publish every window not yet complete."""
+        self.advance(END_OF_INPUT_US)
 
     def _versions(self, root: str, after: int) -> list[int]:
         """Committed ``version=<v>`` folders of ``root`` with ``v > after``."""
