@@ -69,6 +69,7 @@ def test_parse_runs_once_per_line(spark, sf):
     assert plan.count("split(") == 1
 
 
-def test_spike_detector_scans_the_feed_once(spark, sf):
+def test_spike_detector_reads_checkpointed_totals(spark, sf):
     plan = executed_plan(checks.learned_spike_detector(spark, sf))
-    assert plan.count("FileScan parquet") == 1
+    # The feed is parsed once, into the checkpoint; the baselines read that copy.
+    assert "FileScan parquet" not in plan and "Window " not in plan

@@ -2,18 +2,20 @@
 
 Both detectors learn what is normal for each product from its own window totals
 (one value per window in which the product sold), instead of one fixed threshold
-for every product. The baselines are window aggregates partitioned by product
-over the already aggregated totals: the totals are computed once and shuffled
-once more by product, and a product's partition holds one row per window it
-sold in, never its raw sales rows.
+for every product. The window totals are computed once and checkpointed to the
+session's checkpoint folder; the per-product statistics are grouped aggregates
+(combined in every task before the shuffle, so a product selling in many windows
+is never gathered into one task) joined back to the totals, which adaptive
+execution broadcasts when the statistics are small and splits when a key is skewed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.windows import sliding_product_quantity
+from tillroll.session import checkpoint_root
 
 # Scale that makes the median absolute deviation estimate a normal standard deviation.
 MAD_TO_SD = 1.4826
@@ -21,19 +23,24 @@ MAD_TO_SD = 1.4826
 ROBUST_Z_CUTOFF = 3.5
 
 
+def window_totals_once(feed: DataFrame) -> DataFrame:
+    """The feed's sliding-window totals, written once so several uses share them."""
+    checkpoint_root(feed.sparkSession)
+    return sliding_product_quantity(feed).checkpoint(eager=True)
+
+
 def adaptive_spike_alerts(feed: DataFrame, k: float = 3.0) -> DataFrame:
     """Windows where a product's total exceeds its own mean + k × population sd."""
-    per_product = Window.partitionBy("product_id")
-    scored = sliding_product_quantity(feed).select(
-        "*",
-        F.avg("total_quantity").over(per_product).alias("baseline_mean"),
-        F.stddev_pop("total_quantity").over(per_product).alias("baseline_sd"),
-        F.count("*").over(per_product).alias("_windows"),
+    totals = window_totals_once(feed)
+    stats = totals.groupBy("product_id").agg(
+        F.avg("total_quantity").alias("baseline_mean"),
+        F.stddev_pop("total_quantity").alias("baseline_sd"),
+        F.count("*").alias("_windows"),
     )
     alert = (F.col("_windows") > 1) & (
         F.col("total_quantity") > F.col("baseline_mean") + F.lit(k) * F.col("baseline_sd")
     )
-    return scored.where(alert).select(
+    return totals.join(stats, "product_id").where(alert).select(
         "window_start", "window_end", "product_id", "total_quantity", "baseline_mean", "baseline_sd"
     )
 
@@ -47,17 +54,17 @@ def learned_spike_scores(feed: DataFrame, cutoff: float = ROBUST_Z_CUTOFF) -> Da
     product's MAD is 0 its population standard deviation stands in, and when that
     is 0 too the score is 0. ``is_anomaly`` marks scores above ``cutoff``.
     """
-    per_product = Window.partitionBy("product_id")
-    centred = sliding_product_quantity(feed).select(
-        "*",
-        F.percentile("total_quantity", 0.5).over(per_product).alias("baseline_median"),
-        F.stddev_pop("total_quantity").over(per_product).alias("_sd"),
-        F.count("*").over(per_product).alias("windows_seen"),
+    totals = window_totals_once(feed)
+    centre = totals.groupBy("product_id").agg(
+        F.percentile("total_quantity", 0.5).alias("baseline_median"),
+        F.stddev_pop("total_quantity").alias("_sd"),
+        F.count("*").alias("windows_seen"),
     )
-    scored = centred.withColumn(
-        "baseline_mad",
-        F.percentile(F.abs(F.col("total_quantity") - F.col("baseline_median")), 0.5).over(per_product),
+    deviations = totals.join(centre, "product_id").withColumn(
+        "_dev", F.abs(F.col("total_quantity") - F.col("baseline_median"))
     )
+    spread = deviations.groupBy("product_id").agg(F.percentile("_dev", 0.5).alias("baseline_mad"))
+    scored = deviations.join(spread, "product_id")
     scale = (
         F.when(F.col("baseline_mad") > 0, F.col("baseline_mad") * F.lit(MAD_TO_SD))
         .when(F.col("_sd") > 0, F.col("_sd"))
