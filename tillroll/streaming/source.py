@@ -17,7 +17,8 @@ class FeedSource:
 
     ``folder`` is watched for new files; ``glob`` narrows which file names count
     (for a folder that also holds other tables); ``max_files_per_trigger`` bounds
-    a micro-batch. ``file_format`` is ``"parquet"`` for files of feed rows
+    a micro-batch; ``max_file_age`` (such as ``"7d"``) lets the source forget
+    files older than that relative to the newest one. ``file_format`` is ``"parquet"`` for files of feed rows
     (seq, received_at, stored_at, line) or ``"text"`` for files of bare CSV lines:
     those carry no times, so each line is stamped with its micro-batch's time
     (kept in the checkpoint, so a replayed batch gets the same stamp) and has no seq.
@@ -27,6 +28,7 @@ class FeedSource:
     glob: str | None = None
     max_files_per_trigger: int | None = None
     file_format: str = "parquet"
+    max_file_age: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream
@@ -34,6 +36,8 @@ class FeedSource:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        if self.max_file_age:
+            reader = reader.option("maxFileAge", self.max_file_age)
         if self.file_format == "parquet":
             return reader.schema(FEED_SCHEMA).parquet(self.folder)
         if self.file_format == "text":
