@@ -1,8 +1,9 @@
 """Streaming jobs over the feed table ``txn_feed`` read with ``readStream``.
 
-Each job runs as a catch-up over what has landed (``availableNow``), writes its
-table and checkpoint to a new folder under the session's checkpoint root, and
-returns the table it published. The same functions in :mod:`tillroll.streaming`
+Each job runs as a catch-up over what has landed (``availableNow``; the
+leaderboard and alert jobs with 5-second micro-batches until caught up), writes
+its table and checkpoint to a new folder under the session's checkpoint root,
+and returns the table it published. The same functions in :mod:`tillroll.streaming`
 run continuously with ``trigger="5 seconds"``.
 """
 
@@ -51,17 +52,20 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_running_totals(spark, paths.table)
 
 
-def stream_top5_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 5 products per 30 s window sliding by 10 s, published as the stream runs."""
+def stream_top5_leaderboard(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
+    """Top 5 products per 30 s window sliding by 10 s, published as the stream runs
+    in 5-second micro-batches until it has caught up with the feed."""
     board = Leaderboard(spark, fresh_dir(spark, "leaderboard"), LeaderboardSpec())
-    board.start(feed_table_source(data_dir))
+    board.start(feed_table_source(data_dir), trigger=trigger)
     board.close()
     return board.published()
 
 
-def stream_spike_alert_job(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
+def stream_spike_alert_job(
+    spark: SparkSession, data_dir: str, threshold: int = 50, trigger: str = "5 seconds"
+) -> DataFrame:
     """Alerts for top-5 window products selling more than ``threshold`` units."""
     board = Leaderboard(spark, fresh_dir(spark, "spike-alerts"), LeaderboardSpec(threshold=threshold))
-    board.start(feed_table_source(data_dir))
+    board.start(feed_table_source(data_dir), trigger=trigger)
     board.close()
     return board.published()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators import ingest
 from tillroll.operators.windows import parse_feed
 from tillroll.sources.fs import child_names, is_committed
-from tillroll.streaming.source import FeedSource, apply_trigger
+from tillroll.streaming.source import FeedSource, apply_trigger, drive
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,8 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    if wait:
-        query.awaitTermination()
-    return query
+def _run(query: StreamingQuery, wait: bool, trigger: str = "available") -> StreamingQuery:
+    return drive(query, trigger, wait)
 
 
 def parsed_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
@@ -70,7 +68,7 @@ def start_parse(
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
     )
-    return _run(apply_trigger(writer, trigger).start(), wait)
+    return _run(apply_trigger(writer, trigger).start(), wait, trigger)
 
 
 def start_archive(
@@ -93,7 +91,7 @@ def start_archive(
         .partitionBy("received_date")
         .outputMode("append")
     )
-    return _run(apply_trigger(writer, trigger).start(), wait)
+    return _run(apply_trigger(writer, trigger).start(), wait, trigger)
 
 
 def start_quarantine(
@@ -112,7 +110,7 @@ def start_quarantine(
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
     )
-    return _run(apply_trigger(writer, trigger).start(), wait)
+    return _run(apply_trigger(writer, trigger).start(), wait, trigger)
 
 
 def start_ingest_audit(
@@ -136,7 +134,7 @@ def start_ingest_audit(
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(publish)
     )
-    return _run(apply_trigger(writer, trigger).start(), wait)
+    return _run(apply_trigger(writer, trigger).start(), wait, trigger)
 
 
 def read_ingest_audit(spark: SparkSession, table: str) -> DataFrame:
@@ -204,7 +202,7 @@ def start_running_totals(
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(publish)
     )
-    return _run(apply_trigger(writer, trigger).start(), wait)
+    return _run(apply_trigger(writer, trigger).start(), wait, trigger)
 
 
 def read_running_totals(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators import windows as W
 from tillroll.sources.fs import child_names, path_exists
 from tillroll.streaming.jobs import write_once
-from tillroll.streaming.source import FeedSource, apply_trigger
+from tillroll.streaming.source import FeedSource, apply_trigger, drive
 
 # Frontier (microseconds since the epoch) that marks the input as closed, so
 # every window counts as complete: 9999-12-31 00:00:00 UTC.
@@ -235,10 +235,7 @@ class Leaderboard:
         writer = parsed.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(
             self.handle_batch
         )
-        query = apply_trigger(writer, trigger).start()
-        if wait:
-            query.awaitTermination()
-        return query
+        return drive(apply_trigger(writer, trigger).start(), trigger, wait)
 
     def advance(self, until_us: int) -> None:
         """Publish every window ending at or before ``until_us`` (epoch microseconds).

@@ -64,3 +64,21 @@ def apply_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     if trigger == "available":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
+
+
+def drive(query, trigger: str, wait: bool):
+    """Wait for a started query as its trigger allows.
+
+    With ``wait``, an ``"available"`` query runs until it stops by itself; a
+    processing-time query runs its micro-batches until everything landed so far
+    is processed and is then stopped. Without ``wait`` the running query is
+    returned as is.
+    """
+    if not wait:
+        return query
+    if trigger == "available":
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+        query.stop()
+    return query
