@@ -57,8 +57,8 @@ class Leaderboard:
     """State folders of one leaderboard job under ``base``.
 
     ``partials/window_hour=<h>/version=<v>`` holds the partial sums of batch
-    ``v`` for windows starting in hour ``h`` (hours since the epoch, UTC). A batch reads only the hours it can
-    affect (the newly complete windows and the windows its own rows touched), so
+    ``v`` for windows starting in hour ``h`` (hours since the epoch, UTC). A
+    batch reads only the hours it can affect (the newly complete windows and the windows its own rows touched), so
     its cost does not grow with the length of the stream.
     """
 
@@ -81,14 +81,30 @@ class Leaderboard:
     def _version_path(self, root: str, version: int) -> str:
         return f"{root}/version={version:014d}"
 
-    def _recorded_versions(self) -> list[int]:
-        versions = []
-        for name in child_names(self.spark, self.progress):
-            if name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self.progress}/{name}/_SUCCESS"):
-                    versions.append(v)
-        return sorted(versions)
+    def _committed(self, version: int) -> bool:
+        return version >= 0 and path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS")
+
+    def _latest_recorded(self, below: int | None = None) -> int | None:
+        """The newest recorded version (below ``below`` when given).
+
+        For a micro-batch the previous batch and the advances right after it are
+        checked first, which takes one or two look-ups; otherwise the progress
+        folder is listed and scanned newest first.
+        """
+        if below is not None:
+            if below % BATCH_STRIDE:
+                if self._committed(below - 1):
+                    return below - 1
+            elif self._committed(below - BATCH_STRIDE):
+                v = below - BATCH_STRIDE
+                while (v + 1) % BATCH_STRIDE and self._committed(v + 1):
+                    v += 1
+                return v
+        names = [n for n in child_names(self.spark, self.progress) if n.startswith("version=")]
+        for v in sorted((int(n.split("=", 1)[1]) for n in names), reverse=True):
+            if (below is None or v < below) and self._committed(v):
+                return v
+        return None
 
     def _before(self, version: int) -> tuple[int | None, int | None]:
         """(latest arrival, frontier) in epoch microseconds as recorded before ``version``.
@@ -96,10 +112,10 @@ class Leaderboard:
         Each progress row carries the running values, so only the newest earlier
         row is read.
         """
-        earlier = [v for v in self._recorded_versions() if v < version]
-        if not earlier:
+        latest = self._latest_recorded(below=version)
+        if latest is None:
             return None, None
-        row = self.spark.read.parquet(self._version_path(self.progress, earlier[-1])).first()
+        row = self.spark.read.parquet(self._version_path(self.progress, latest)).first()
         return row["max_received_us"], row["frontier_us"]
 
     def _length_us(self) -> int:
@@ -245,10 +261,9 @@ class Leaderboard:
         publishes the windows that have become complete meanwhile. It is recorded
         like a batch (the version after the last one), so it is never repeated.
         """
-        recorded = self._recorded_versions()
-        if not recorded:
+        last = self._latest_recorded()
+        if last is None:
             return
-        last = recorded[-1]
         prev_max, prev_frontier = self._before(last + 1)
         if prev_frontier is not None and prev_frontier >= until_us:
             return
