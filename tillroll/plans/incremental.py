@@ -22,23 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.jobs import product_totals_from_lines
-from tillroll.sources.fs import path_exists
+from tillroll.sources.fs import child_names, path_exists
 from tillroll.sources.lines import list_landed_files, read_landed_lines
 
 TOTALS_SCHEMA = "product_id string, total_quantity bigint"
 
 
 def _latest_commit(spark: SparkSession, state_path: str):
+    """The newest commit row; commit folders sort by version, so the newest
+    committed folder is read alone."""
     commits = f"{state_path}/commits"
-    if not path_exists(spark, commits):
-        return None
-    rows = (
-        spark.read.parquet(commits)
-        .orderBy(F.desc("seq"))
-        .limit(1)
-        .collect()
-    )
-    return rows[0] if rows else None
+    names = sorted((n for n in child_names(spark, commits) if n.startswith("version=")), reverse=True)
+    for name in names:
+        if path_exists(spark, f"{commits}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{commits}/{name}").first()
+    return None
 
 
 def current_totals(spark: SparkSession, state_path: str) -> DataFrame:

@@ -154,10 +154,14 @@ def read_ingest_audit(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/batch={newest:012d}").select(stacked)
 
 
-def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of the committed ``<prefix><id>`` sub-folders of ``folder``, ascending."""
+def _committed_ids(
+    spark: SparkSession, folder: str, prefix: str, after: int = -1, upto: int | None = None
+) -> list[int]:
+    """Ids in (after, upto] of the committed ``<prefix><id>`` sub-folders of ``folder``,
+    ascending; only those ids are checked for their commit marker."""
     ids = [int(n[len(prefix):]) for n in child_names(spark, folder) if n.startswith(prefix)]
-    return [i for i in sorted(ids) if is_committed(spark, f"{folder}/{prefix}{i:012d}")]
+    wanted = [i for i in sorted(ids) if i > after and (upto is None or i <= upto)]
+    return [i for i in wanted if is_committed(spark, f"{folder}/{prefix}{i:012d}")]
 
 
 def _newest_committed(spark: SparkSession, folder: str, prefix: str) -> int | None:
@@ -208,13 +212,9 @@ def start_running_totals(
 def read_running_totals(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
     """Each product's latest running total (as of batch ``upto`` when given)."""
     empty = spark.createDataFrame([], "product_id string, total_quantity bigint")
-    snaps = [i for i in _committed_ids(spark, f"{table}/snapshots", "upto=") if upto is None or i <= upto]
+    snaps = _committed_ids(spark, f"{table}/snapshots", "upto=", upto=upto)
     base_id = snaps[-1] if snaps else -1
-    updates = [
-        i
-        for i in _committed_ids(spark, f"{table}/updates", "batch=")
-        if i > base_id and (upto is None or i <= upto)
-    ]
+    updates = _committed_ids(spark, f"{table}/updates", "batch=", after=base_id, upto=upto)
     parts = []
     if snaps:
         parts.append(
