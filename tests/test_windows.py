@@ -171,3 +171,20 @@ def test_advance_publishes_idle_windows(spark):
     lb.advance(base_us + 70 * 1_000_000)  # nothing more to do
     lb.close()
     assert sorted(board(lb.published())) == [10, 20, 30, 40, 50, 60, 80, 90, 100]
+
+
+def test_streaming_window_revenue_equals_batch(spark):
+    from tillroll.streaming.leaderboard import WindowRevenue
+
+    feed = feed_df(spark, EDGES + [(200, "E", 7)])
+    root = tempfile.mkdtemp(prefix="revenue-")
+    landing = os.path.join(root, "landing")
+    _land(feed.where(F.col("seq") < 4), landing)
+    job = WindowRevenue(spark, os.path.join(root, "state"), LeaderboardSpec(lateness_seconds=30))
+    source = FeedSource(landing, None, max_files_per_trigger=1)
+    job.start(source)
+    _land(feed.where(F.col("seq") >= 4), landing)
+    job.start(source)
+    job.close()
+    expected = as_multiset(tuple(r) for r in W.sliding_category_revenue(feed).collect())
+    assert as_multiset(tuple(r) for r in job.published().collect()) == expected

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import fresh_dir
 from tillroll.streaming import jobs
-from tillroll.streaming.leaderboard import Leaderboard, LeaderboardSpec
+from tillroll.streaming.leaderboard import Leaderboard, LeaderboardSpec, WindowRevenue
 from tillroll.streaming.source import feed_table_source
 
 
@@ -69,3 +69,11 @@ def stream_spike_alert_job(
     board.start(feed_table_source(data_dir), trigger=trigger)
     board.close()
     return board.published()
+
+
+def stream_category_revenue_job(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
+    """Revenue per category per 30 s window sliding by 10 s, published as the stream runs."""
+    revenue = WindowRevenue(spark, fresh_dir(spark, "window-revenue"), LeaderboardSpec())
+    revenue.start(feed_table_source(data_dir), trigger=trigger)
+    revenue.close()
+    return revenue.published()

@@ -1,14 +1,15 @@
-"""The streaming sliding-window leaderboard (and its spike alerts).
+"""Streaming sliding-window totals: the product leaderboard (and its spike
+alerts) and per-window category revenue.
 
 Every micro-batch (``foreachBatch``, one folder per batch, replay-safe):
 
-1. keeps the batch's ``ok`` product rows, expands them into their sliding
-   windows and sums units per (window, product) within the batch; these
-   partial sums are the job's state (``partials/``);
+1. keeps the batch's ``ok`` rows, expands them into their sliding windows and
+   sums the measure per (window, key) within the batch; these partial sums are
+   the job's state (``partials/``);
 2. advances the event-time frontier: the latest arrival time seen so far minus
    the allowed lateness. Windows that end at or before the frontier are complete;
-3. publishes (``board/``) the ranked top ``n`` of every window that became
-   complete in this batch, and republishes any complete window that this batch's
+3. publishes (``board/``) every window that became complete in this batch (for
+   the leaderboard its ranked top ``n``), and republishes any complete window that this batch's
    late rows changed, so a late row is never lost; ``windows/`` records which
    windows each batch published.
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import windows as W
+from tillroll.operators.reports import money
 from tillroll.sources.fs import child_names, path_exists
 from tillroll.streaming.jobs import write_once
 from tillroll.streaming.source import FeedSource, apply_trigger, drive
@@ -37,7 +39,7 @@ from tillroll.streaming.source import FeedSource, apply_trigger, drive
 END_OF_INPUT_US = 253_402_214_400_000_000
 HOUR_US = 3_600_000_000
 # Micro-batch ``b`` is recorded as version ``b * BATCH_STRIDE``; the versions in
-# between belong to :meth:`Leaderboard.advance` calls made after that batch.
+# between belong to :meth:`WindowedTotals.advance` calls made after that batch.
 BATCH_STRIDE = 1000
 
 
@@ -53,8 +55,12 @@ class LeaderboardSpec:
     compact_every: int = 100
 
 
-class Leaderboard:
-    """State folders of one leaderboard job under ``base``.
+class WindowedTotals:
+    """State folders of one sliding-window totals job under ``base``.
+
+    Subclasses name the key and measure columns, pick the ``ok`` rows from the
+    stream (:meth:`ok_rows`) and turn complete window totals into published rows
+    (:meth:`present`).
 
     ``partials/window_hour=<h>/version=<v>`` holds the partial sums of batch
     ``v`` for windows starting in hour ``h`` (hours since the epoch, UTC). A
@@ -62,6 +68,11 @@ class Leaderboard:
     its cost does not grow with the length of the stream.
     """
 
+    key: str = "key"
+    measure: str = "value"
+    total_type: str = "long"
+    output_schema: str = ""
+
     def __init__(self, spark: SparkSession, base: str, spec: LeaderboardSpec = LeaderboardSpec()):
         self.spark = spark
         self.base = base.rstrip("/")
@@ -177,13 +188,11 @@ class Leaderboard:
         chosen = self.spark.read.parquet(windows_path).select("window_start")
         totals = (
             partials.join(chosen, "window_start", "left_semi")
-            .groupBy("window_start", "window_end", "product_id")
-            .agg(F.sum("total_quantity").cast("long").alias("total_quantity"))
+            .groupBy("window_start", "window_end", self.key)
+            .agg(F.sum("total").cast(self.total_type).alias("total"))
         )
-        top = W.top_per_window(totals, self.spec.n)
-        if self.spec.threshold is not None:
-            top = W.spikes(top, self.spec.threshold)
-        write_once(top.select("*", tag), self._version_path(self.board, version))
+        rows = self.present(totals).select(*self.output_columns())
+        write_once(rows.select("*", tag), self._version_path(self.board, version))
 
     def _record(self, version: int, max_received_us: int | None, frontier_us: int | None) -> None:
         row = self.spark.createDataFrame(
@@ -196,20 +205,20 @@ class Leaderboard:
         version = batch_id * BATCH_STRIDE
         if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
             return
-        ok = batch.where(F.col("status") == "ok").select("received_at", "product_id", "quantity")
+        ok = batch.select("received_at", self.key, self.measure)
         w = F.window("received_at", self.spec.length, self.spec.slide)
         partial = (
             ok.withColumn("_w", w)
-            .groupBy("_w", "product_id")
+            .groupBy("_w", self.key)
             .agg(
-                F.sum("quantity").cast("long").alias("total_quantity"),
+                F.sum(self.measure).cast(self.total_type).alias("total"),
                 F.max(F.unix_micros("received_at")).alias("last_received_us"),
             )
             .select(
                 F.col("_w.start").alias("window_start"),
                 F.col("_w.end").alias("window_end"),
-                "product_id",
-                "total_quantity",
+                self.key,
+                "total",
                 "last_received_us",
                 F.floor(F.unix_micros(F.col("_w.start")) / F.lit(HOUR_US)).cast("long").alias("window_hour"),
                 F.lit(version).cast("long").alias("version"),
@@ -247,7 +256,7 @@ class Leaderboard:
 
     # -- driving the stream -------------------------------------------------------------
     def start(self, source: FeedSource, trigger: str = "available", wait: bool = True) -> StreamingQuery:
-        parsed = W.parse_feed(source.read(self.spark)).where(F.col("status") == "ok")
+        parsed = self.ok_rows(source.read(self.spark))
         writer = parsed.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(
             self.handle_batch
         )
@@ -321,7 +330,7 @@ class Leaderboard:
                 out = out.unionByName(extra)
             return out
 
-        cols = ["window_start", "window_end", "rank", "product_id", "total_quantity", "published_version"]
+        cols = self.output_columns() + ["published_version"]
         board = union([b.select(*cols) for b in boards]) if boards else None
         return board, union([w.select("window_start", "published_version") for w in windows])
 
@@ -343,21 +352,64 @@ class Leaderboard:
             write_once(self._latest_rows(board, windows), f"{target}/board")
         else:
             write_once(
-                self.spark.createDataFrame(
-                    [],
-                    "window_start timestamp, window_end timestamp, rank int, product_id string, "
-                    "total_quantity bigint, published_version long",
-                ),
+                self.spark.createDataFrame([], f"{self.output_schema}, published_version long"),
                 f"{target}/board",
             )
         write_once(latest, f"{target}/windows")
 
     def published(self) -> DataFrame:
-        """The leaderboard: each window's rows from the batch that published it last."""
-        cols = ["window_start", "window_end", "rank", "product_id", "total_quantity"]
+        """The published table: each window's rows from the batch that published it last."""
         board, windows = self._published_parts()
         if board is None or windows is None:
-            return self.spark.createDataFrame(
-                [], "window_start timestamp, window_end timestamp, rank int, product_id string, total_quantity bigint"
-            )
-        return self._latest_rows(board, windows).select(*cols)
+            return self.spark.createDataFrame([], self.output_schema)
+        return self._latest_rows(board, windows).select(*self.output_columns())
+
+    # -- what a subclass decides ------------------------------------------------------
+    def output_columns(self) -> list[str]:
+        return [f.split(" ")[0] for f in self.output_schema.split(", ")]
+
+    def ok_rows(self, feed: DataFrame) -> DataFrame:
+        """(received_at, key, measure) of the feed rows that count."""
+        raise NotImplementedError
+
+    def present(self, totals: DataFrame) -> DataFrame:
+        """Published rows from (window_start, window_end, key, total) of complete windows."""
+        raise NotImplementedError
+
+
+class Leaderboard(WindowedTotals):
+    """Top ``n`` products by units per sliding window; with ``spec.threshold`` set,
+    only the top-``n`` rows whose units exceed it (spike alerts)."""
+
+    key = "product_id"
+    measure = "quantity"
+    total_type = "long"
+    output_schema = (
+        "window_start timestamp, window_end timestamp, rank int, product_id string, total_quantity bigint"
+    )
+
+    def ok_rows(self, feed: DataFrame) -> DataFrame:
+        parsed = W.parse_feed(feed).where(F.col("status") == "ok")
+        return parsed.select("received_at", "product_id", "quantity")
+
+    def present(self, totals: DataFrame) -> DataFrame:
+        top = W.top_per_window(totals.withColumnRenamed("total", "total_quantity"), self.spec.n)
+        if self.spec.threshold is not None:
+            top = W.spikes(top, self.spec.threshold)
+        return top
+
+
+class WindowRevenue(WindowedTotals):
+    """Revenue per category per sliding window, from the category job's ``ok`` rows,
+    summed exactly and rounded once to cents."""
+
+    key = "category"
+    measure = "amount"
+    total_type = "decimal(38,6)"
+    output_schema = "window_start timestamp, window_end timestamp, category string, revenue decimal(38,2)"
+
+    def ok_rows(self, feed: DataFrame) -> DataFrame:
+        return W.ok_feed_categories(feed)
+
+    def present(self, totals: DataFrame) -> DataFrame:
+        return totals.select("window_start", "window_end", "category", money(F.col("total")).alias("revenue"))
