@@ -1,5 +1,8 @@
-"""Runnable jobs: each loads its tables from a data folder and returns a result DataFrame.
+"""Runnable jobs: each loads its inputs and returns a result DataFrame.
 
-Every function here takes ``(spark, data_dir)`` (plus keyword parameters with the
-documented defaults) and reads the named parquet tables of ``data_dir``.
+Most functions here take ``(spark, data_dir)`` (plus keyword parameters with the
+documented defaults) and read the named parquet tables of ``data_dir``. The jobs
+over landed files (:mod:`tillroll.plans.jobs`, :mod:`tillroll.plans.incremental`)
+take input and output locations instead and return a :class:`JobResult` or the
+current table.
 """
