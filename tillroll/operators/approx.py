@@ -1,8 +1,11 @@
 """Approximate counts and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``):
-each task builds a fixed-size sketch and only sketches are shuffled, instead of
-every distinct value as an exact count needs.
+Distinct counts use Spark's DataSketches HyperLogLog aggregates
+(``hll_sketch_agg``): each task builds a fixed-size sketch and only sketches are
+shuffled, instead of every distinct value as an exact count needs. A sketch is
+one binary value, so it also keeps the aggregation buffer small (a register-per-
+field sketch makes wide buffers that are slow to compile) and could be stored
+and merged later with ``hll_union_agg``. Small sets are counted exactly.
 """
 
 from __future__ import annotations
@@ -12,17 +15,22 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, ok_feed_products
 
-# Relative standard deviation of the sketches: 1.5 % (2^13 registers), so a 5 %
-# error bound lies more than four standard deviations away.
-SKETCH_RSD = 0.015
+# Sketch size: 2^14 buckets, a relative standard error of about 0.8 %, so a 5 %
+# error bound lies more than six standard errors away.
+SKETCH_LG_K = 14
 
 
-def approx_distinct_counts(sales: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-null values of ``col`` (an aggregate)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_counts(sales: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct non-null products, customers and categories."""
     return sales.agg(
-        F.approx_count_distinct("product_id", rsd).alias("products"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
-        F.approx_count_distinct("category", rsd).alias("categories"),
+        distinct_estimate("product_id", lg_k).alias("products"),
+        distinct_estimate("customer_id", lg_k).alias("customers"),
+        distinct_estimate("category", lg_k).alias("categories"),
     )
 
 
@@ -43,12 +51,12 @@ def heavy_hitters(sales: DataFrame, phi: float = 0.01, epsilon: float = 0.001) -
 
 
 def approx_window_distinct_products(
-    feed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE, rsd: float = SKETCH_RSD
+    feed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
     """Estimated distinct products per sliding window of the feed's ok rows."""
     rows = ok_feed_products(feed).withColumn("_w", F.window("received_at", length, slide))
     return rows.groupBy("_w").agg(
-        F.approx_count_distinct("product_id", rsd).alias("distinct_products")
+        distinct_estimate("product_id", lg_k).alias("distinct_products")
     ).select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
