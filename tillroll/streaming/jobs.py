@@ -48,6 +48,16 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+# Rows per file written by a micro-batch. Adaptive execution does not coalesce
+# partitions inside a micro-batch, so batch outputs are sized by their row count.
+ROWS_PER_FILE = 1_000_000
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` narrowed (without a shuffle) to about one partition per ``ROWS_PER_FILE`` rows."""
+    return df.coalesce(max(1, -(-rows // ROWS_PER_FILE)))
+
+
 def _run(query: StreamingQuery, wait: bool, trigger: str = "available") -> StreamingQuery:
     return drive(query, trigger, wait)
 
@@ -127,7 +137,10 @@ def start_ingest_audit(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{paths.table}/batch={batch_id:012d}")
+        write_once(
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1),
+            f"{paths.table}/batch={batch_id:012d}",
+        )
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -192,10 +205,11 @@ def start_running_totals(
     totals = parsed.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("total_quantity"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-            f"{paths.table}/updates/batch={batch_id:012d}",
-        )
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            write_once(sized(changed, changed.count()), f"{paths.table}/updates/batch={batch_id:012d}")
+        finally:
+            changed.unpersist()
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
             snapshot = f"{paths.table}/snapshots/upto={batch_id:012d}"
             if not is_committed(spark, snapshot):

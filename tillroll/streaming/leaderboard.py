@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators import windows as W
 from tillroll.operators.reports import money
 from tillroll.sources.fs import child_names, path_exists
-from tillroll.streaming.jobs import write_once
+from tillroll.streaming.jobs import sized, write_once
 from tillroll.streaming.source import FeedSource, apply_trigger, drive
 
 # Frontier (microseconds since the epoch) that marks the input as closed, so
@@ -184,15 +184,25 @@ class WindowedTotals:
         windows = windows.distinct()
         tag = F.lit(version).cast("long").alias("published_version")
         windows_path = self._version_path(self.windows, version)
-        write_once(windows.select("window_start", tag), windows_path)
+        if not path_exists(self.spark, f"{windows_path}/_SUCCESS"):
+            listed = windows.select("window_start", tag).persist()
+            try:
+                write_once(sized(listed, listed.count()), windows_path)
+            finally:
+                listed.unpersist()
         chosen = self.spark.read.parquet(windows_path).select("window_start")
         totals = (
             partials.join(chosen, "window_start", "left_semi")
             .groupBy("window_start", "window_end", self.key)
             .agg(F.sum("total").cast(self.total_type).alias("total"))
         )
-        rows = self.present(totals).select(*self.output_columns())
-        write_once(rows.select("*", tag), self._version_path(self.board, version))
+        board_path = self._version_path(self.board, version)
+        if not path_exists(self.spark, f"{board_path}/_SUCCESS"):
+            rows = self.present(totals).select(*self.output_columns(), tag).persist()
+            try:
+                write_once(sized(rows, rows.count()), board_path)
+            finally:
+                rows.unpersist()
 
     def _record(self, version: int, max_received_us: int | None, frontier_us: int | None) -> None:
         row = self.spark.createDataFrame(
@@ -225,17 +235,19 @@ class WindowedTotals:
             )
         ).persist()
         try:
+            stats = partial.agg(
+                F.max("last_received_us").alias("batch_max"),
+                F.collect_set("window_hour").alias("hours"),
+                F.count("*").alias("rows"),
+            ).first()
             # Rewrites only this batch's (hour, version) folders, so a replay is safe.
             (
-                partial.write.mode("overwrite")
+                sized(partial, stats["rows"])
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("window_hour", "version")
                 .parquet(self.partials)
             )
-            stats = partial.agg(
-                F.max("last_received_us").alias("batch_max"),
-                F.collect_set("window_hour").alias("hours"),
-            ).first()
             batch_max = stats["batch_max"]
             prev_max, prev_frontier = self._before(version)
             latest = max([t for t in (prev_max, batch_max) if t is not None], default=None)
