@@ -184,12 +184,8 @@ class WindowedTotals:
         windows = windows.distinct()
         tag = F.lit(version).cast("long").alias("published_version")
         windows_path = self._version_path(self.windows, version)
-        if not path_exists(self.spark, f"{windows_path}/_SUCCESS"):
-            listed = windows.select("window_start", tag).persist()
-            try:
-                write_once(sized(listed, listed.count()), windows_path)
-            finally:
-                listed.unpersist()
+        # One row per window published in this step: a single small file.
+        write_once(windows.select("window_start", tag).coalesce(1), windows_path)
         chosen = self.spark.read.parquet(windows_path).select("window_start")
         totals = (
             partials.join(chosen, "window_start", "left_semi")
@@ -198,11 +194,10 @@ class WindowedTotals:
         )
         board_path = self._version_path(self.board, version)
         if not path_exists(self.spark, f"{board_path}/_SUCCESS"):
-            rows = self.present(totals).select(*self.output_columns(), tag).persist()
-            try:
-                write_once(sized(rows, rows.count()), board_path)
-            finally:
-                rows.unpersist()
+            # At most ``rows_per_window`` rows per published window.
+            expected_rows = chosen.count() * self.rows_per_window()
+            rows = self.present(totals).select(*self.output_columns(), tag)
+            write_once(sized(rows, expected_rows), board_path)
 
     def _record(self, version: int, max_received_us: int | None, frontier_us: int | None) -> None:
         row = self.spark.createDataFrame(
@@ -380,6 +375,10 @@ class WindowedTotals:
     def output_columns(self) -> list[str]:
         return [f.split(" ")[0] for f in self.output_schema.split(", ")]
 
+    def rows_per_window(self) -> int:
+        """Upper estimate of published rows per window, for sizing output files."""
+        return 1_000
+
     def ok_rows(self, feed: DataFrame) -> DataFrame:
         """(received_at, key, measure) of the feed rows that count."""
         raise NotImplementedError
@@ -400,6 +399,9 @@ class Leaderboard(WindowedTotals):
         "window_start timestamp, window_end timestamp, rank int, product_id string, total_quantity bigint"
     )
 
+    def rows_per_window(self) -> int:
+        return max(1, self.spec.n)
+
     def ok_rows(self, feed: DataFrame) -> DataFrame:
         parsed = W.parse_feed(feed).where(F.col("status") == "ok")
         return parsed.select("received_at", "product_id", "quantity")
