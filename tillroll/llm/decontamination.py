@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.shared import with_package
+
 WINDOW = 13
 # Everything in ASCII but letters and digits separates words; A-Z counts as a-z.
 _SEPARATORS = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
@@ -61,11 +63,13 @@ def _automaton(windows: dict[bytes, list[int]]) -> ahocorasick.Automaton:
     return _automata[name]
 
 
-def find_in(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int, list[int], list[dict[str, int]]]:
+def find_in(
+    text: str | None, automaton: ahocorasick.Automaton | None
+) -> tuple[int, int, list[int], list[dict[str, int]]]:
     """Words, words hit, items found, and the runs of hit words as offsets into ``text``."""
     tokens = normalised(text)
-    if not tokens:
-        return 0, 0, [], []
+    if not tokens or automaton is None:
+        return len(tokens), 0, [], []
     line = b" " + b" ".join(tokens) + b" "
     found = [(end + 1 - size, end, owners) for end, (size, owners) in automaton.iter(line.decode("latin-1"))]
     if not found:
@@ -106,12 +110,12 @@ def find_benchmark(
     if size > max_item_bytes:
         raise ValueError(f"The benchmark has {size} bytes of text, over max_item_bytes; pass it in parts.")
     windows = windows_of([(r["item"], r["text"]) for r in items.where(F.col("item").isNotNull()).collect()])
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    shared, any_windows = docs.sparkSession.sparkContext.broadcast(windows), bool(windows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(shared.value)
+        automaton = _automaton(shared.value) if any_windows else None
         for batch in batches:
-            rows = [find_in(t.as_py(), automaton) if windows_exist else (len(normalised(t.as_py())), 0, [], []) for t in batch.column(1)]
+            rows = [find_in(text, automaton) for text in batch.column(1).to_pylist()]
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))]
             yield pa.RecordBatch.from_arrays(
@@ -119,9 +123,8 @@ def find_benchmark(
                 ["key", "n_words", "n_hit", "items", "spans"],
             )
 
-    windows_exist = bool(windows)
-    found = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(scan, HITS)
-    return found.withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    return with_package(rows).mapInArrow(scan, HITS).withColumnRenamed("key", key)
 
 
 def contaminated(n_words: str = "n_words", n_hit: str = "n_hit"):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import LOWER, slices, utf8
-from tillroll.llm.shared import labelled_sample
+from tillroll.llm.shared import labelled_sample, with_package
 
 UNKNOWN = "und"
 # One symbol for all that isn't a letter in ASCII, 26 letters, and each byte beyond ASCII.
@@ -139,4 +139,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
         F.col(text).alias("text"),
         F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("worded"),
     )
-    return rows.mapInArrow(identify, "key long, lang_pred string, score double").withColumnRenamed("key", key)
+    return with_package(rows).mapInArrow(identify, "key long, lang_pred string, score double").withColumnRenamed("key", key)

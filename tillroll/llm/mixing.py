@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import running_start, saved, words
+from tillroll.llm.shared import running_start, saved, with_package, words
 
 MOST_REPEATS = 3
 
@@ -145,7 +145,8 @@ def mix(
     # Slots are dealt out in runs, so that one large shard is not one task's work.
     run = 50_000
     taken = (
-        drawn.select("*", F.explode(F.expr(f"sequence(first, last - 1, {run}L)")).alias("begin"))
+        with_package(drawn)
+        .select("*", F.explode(F.expr(f"sequence(first, last - 1, {run}L)")).alias("begin"))
         .repartition(F.col("source_no"), F.col("begin"))
         .select("source_no", "shard", "blocks", F.explode(F.expr(f"sequence(begin, least(begin + {run}, last) - 1)")).alias("slot"))
         .mapInPandas(places, "source_no int, shard int, turn long, block long")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import mix, slices, utf8, word_hashes
 from tillroll.llm.components import connected_components
-from tillroll.llm.shared import saved
+from tillroll.llm.shared import saved, with_package
 
 # A part's posting is shuffled, sorted and perhaps verified; a subset's is only counted.
 SCAN_COST = 8
@@ -177,7 +177,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     ["doc", "n", "print", "parts", "subsets"],
                 )
 
-    return docs.mapInArrow(sign, SIGNATURES)
+    return with_package(docs).mapInArrow(sign, SIGNATURES)
 
 
 def linked_inside(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -242,7 +242,7 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
             prints = np.array(prints, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(prints[found]), pa.array(prints[root[found]])], ["a", "b"])
 
-    return dealt.mapInArrow(compare, "a long, b long")
+    return with_package(dealt).mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3, percent: int = 90) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +30,21 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_package(rows: DataFrame) -> DataFrame:
+    """``rows``, after sending this package to the executors, once for each application.
+
+    Functions that run in Python workers import it there, whether it is installed or not.
+    """
+    sc, package = rows.sparkSession.sparkContext, Path(__file__).parents[1]
+    if package.is_dir() and not any(Path(f).name == f"{package.name}.zip" for f in sc.listFiles):
+        archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / f"{package.name}.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for file in sorted(package.rglob("*.py")):
+                out.write(file, file.relative_to(package.parent))
+        sc.addPyFile(str(archive))
+    return rows
+
+
 def words(text: Column) -> Column:
     """All words of ``text`` in order; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import NOT_LETTERS, slices, utf8, word_hashes
-from tillroll.llm.shared import labelled_sample
+from tillroll.llm.shared import labelled_sample, with_package
 
 STEM = 4
 WINDOW_WORDS = 32
@@ -127,4 +127,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sure, pa.float64())], ["key", "score"])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(score, "key long, score double").withColumnRenamed("key", key)
+    return with_package(rows).mapInArrow(score, "key long, score double").withColumnRenamed("key", key)
