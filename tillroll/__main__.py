@@ -2,7 +2,8 @@
 
 JOB is a function in :mod:`tillroll.plans` (or one of the file jobs listed in the
 README) and ARG its locations: a data folder for most jobs, input and output
-locations for the landed-file jobs. The result is printed; jobs that write
+locations for the landed-file jobs. Other parameters are given by name, as in
+``generate_sales DATA_DIR n=1000 seed=7 output=/data/new``. The result is printed; jobs that write
 tables put them where their arguments say, or under the session's checkpoint
 folder.
 """
@@ -10,7 +11,9 @@ folder.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +36,24 @@ def find_job(name: str):
     return None
 
 
+def split_arguments(fn: Callable, args: list[str]) -> tuple[list[str], dict[str, object]]:
+    """Locations, and the parameters of ``fn`` that are given as ``name=value``.
+
+    A number is read as one where ``fn`` does not ask for text.
+    """
+    places, named = [], {}
+    parameters = inspect.signature(fn).parameters
+    for arg in args:
+        name, equals, value = arg.partition("=")
+        if not equals or name not in parameters:
+            places.append(arg)
+        elif "str" in str(parameters[name].annotation):
+            named[name] = value
+        else:
+            named[name] = float(value) if "float" in str(parameters[name].annotation) else int(value)
+    return places, named
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll")
     parser.add_argument("job")
@@ -45,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job: {opts.job}", file=sys.stderr)
         return 2
     spark = build_session(master=opts.master)
-    result = fn(spark, *opts.args)
+    places, named = split_arguments(fn, opts.args)
+    result = fn(spark, *places, **named)
     view = result if isinstance(result, DataFrame) else result.view
     view.show(opts.show, truncate=False)
     counters = getattr(result, "counters", None)

@@ -11,6 +11,8 @@ from tillroll.schema import RAW_AMOUNT
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optional sign, digits with at most one decimal point, an optional exponent.
 AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# An amount without a digit other than 0, up to the exponent.
+ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 # An optional sign, digits, and optionally a point followed by digits.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Four-digit year, two-digit month and day.
@@ -32,7 +34,38 @@ def parse_amount(text: Column) -> Column:
     The value is rounded half away from zero to 6 decimals; magnitudes of 10^32
     and above, ``NaN``, ``Infinity`` and texts such as ``1.5d`` give null.
     """
-    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast(RAW_AMOUNT.simpleString()))
+    # Zero is zero whatever its exponent, which may be too large for the cast.
+    return F.when(text.rlike(ZERO_PATTERN), F.lit(0).cast(RAW_AMOUNT)).when(
+        text.rlike(AMOUNT_PATTERN), text.try_cast(RAW_AMOUNT.simpleString())
+    )
+
+
+def whole_and_part(amount: Column) -> Column:
+    """An amount as its whole units and the rest, so that a sum can pass 10^32."""
+    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+    return F.struct(whole.cast("decimal(38,0)").alias("whole"), (amount - whole).cast("decimal(7,6)").alias("part"))
+
+
+def sum_in_parts(amounts: Column) -> Column:
+    """The sum of amounts that are split by :func:`whole_and_part`, or of such sums."""
+    return F.struct(
+        F.sum(amounts["whole"]).cast("decimal(38,0)").alias("whole"),
+        F.sum(amounts["part"]).cast("decimal(38,6)").alias("part"),
+    )
+
+
+def to_cents(total: Column) -> Column:
+    """A sum in parts as DECIMAL(38,2), rounded once, half away from zero."""
+    carry = F.floor(total["part"])
+    whole, rest = total["whole"] + carry, (total["part"] - carry).cast("decimal(7,6)")
+    # Below zero the rest counts up from the next lower unit, so it is rounded from above.
+    cents = F.when(whole >= 0, F.round(rest, 2)).otherwise(1 - F.round(1 - rest, 2))
+    return (whole.cast("decimal(38,2)") + cents.cast("decimal(3,2)")).cast("decimal(38,2)")
+
+
+def sum_to_cents(amount: Column) -> Column:
+    """The exact sum of amounts below 10^32, rounded once to cents (an aggregate)."""
+    return to_cents(sum_in_parts(whole_and_part(amount)))
 
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:

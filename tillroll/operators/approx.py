@@ -21,8 +21,11 @@ SKETCH_LG_K = 14
 
 
 def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
-    """Estimated number of distinct non-null values of ``col`` (an aggregate)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    """Estimated number of distinct non-null values of text column ``col`` (an aggregate).
+
+    A sketch skips empty strings, so every value gets a character in front.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k))
 
 
 def approx_distinct_counts(sales: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

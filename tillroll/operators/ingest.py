@@ -48,20 +48,6 @@ CATEGORY_JOB = LineJob("category", 13, 4, 13, parse_amount, "category", "amount"
 JOBS = [PRODUCT_JOB, CATEGORY_JOB]
 
 
-def _job_columns(fields: Column, job: LineJob) -> tuple[Column, Column, Column]:
-    """(status, key, number) of a split line for one job."""
-    key = strip(field(fields, job.key_field))
-    number = job.parse_number(strip(field(fields, job.number_field)))
-    status = (
-        F.when(field(fields, 1) == F.lit("order_id"), F.lit("header"))
-        .when(F.size(fields) < job.min_fields, F.lit("short"))
-        .when(number.isNull(), F.lit("malformed"))
-        .when(key == F.lit(""), F.lit("empty_key"))
-        .otherwise(F.lit("ok"))
-    )
-    return status, key, number
-
-
 def _split_once(lines: DataFrame, line_col: str) -> DataFrame:
     """Add the split fields as a column of their own.
 

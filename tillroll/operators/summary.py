@@ -8,7 +8,6 @@ that share an aggregate (the product and category groups) reuse its shuffle.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from tillroll.operators.ranking import number_rows, top_n
 from tillroll.operators.reports import money, returned_rows
 from tillroll.schema import MONEY
 
-log = logging.getLogger(__name__)
 
 # The report as Spark SQL over a view named ``{view}``: row count, top 10
 # products, revenue of every category and the 12 busiest months.
@@ -61,11 +59,11 @@ FROM months
 def sales_sql_report(spark: SparkSession, sales: DataFrame, view: str = "sales") -> DataFrame:
     """Name the table as a view and answer the report in Spark SQL.
 
-    Logs the input schema and the row count, as the report's preamble.
+    Prints the input schema, as the report's preamble.
     Columns: section, rank, label, quantity, amount.
     """
     sales.createOrReplaceTempView(view)
-    log.info("input schema: %s", sales.schema.simpleString())
+    sales.printSchema()
     report = spark.sql(SALES_SQL_REPORT_TEMPLATE.format(view=view))
     return report
 

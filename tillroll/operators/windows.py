@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
 from tillroll.operators.ranking import rank_within, top_n_per_group
-from tillroll.operators.reports import money
+from tillroll.functions.numbers import sum_to_cents
 
 WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "10 seconds"
@@ -131,7 +131,7 @@ def sliding_category_revenue(
     return window_totals(
         ok_feed_categories(feed),
         "category",
-        money(F.sum("amount")),
+        sum_to_cents(F.col("amount")),
         "revenue",
         length=length,
         slide=slide,

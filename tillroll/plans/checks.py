@@ -55,8 +55,11 @@ def learned_spike_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.learned_spike_scores(txn_feed(spark, data_dir))
 
 
-def generate_sales(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int = 42) -> DataFrame:
-    """``n`` seeded synthetic sales rows priced by ``price_bands``, written as CSV and read back."""
-    out = fresh_dir(spark, "generated-sales")
+def generate_sales(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int = 42, output: str | None = None) -> DataFrame:
+    """``n`` seeded synthetic sales rows priced by ``price_bands``, written as CSV and read back.
+
+    They go to ``output``, replacing what is there, or else to a new folder.
+    """
+    out = output or fresh_dir(spark, "generated-sales")
     write_sales_csv(generate.generate_sales(spark, price_bands(spark, data_dir), n, seed), out)
     return read_sales_csv(spark, out)

@@ -15,7 +15,6 @@ time is assumed.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.jobs import product_totals_from_lines
 from tillroll.sources.fs import child_names, path_exists
-from tillroll.sources.lines import list_landed_files, read_landed_lines
+from tillroll.sources.lines import escape_path, list_landed_files, read_landed_lines
 
 TOTALS_SCHEMA = "product_id string, total_quantity bigint"
 
@@ -64,13 +63,13 @@ def update_product_totals(spark: SparkSession, landed_path: str, state_path: str
     new_paths = [r.file_name for r in new_files.collect()]
     if not new_paths:
         return totals
-    added = product_totals_from_lines(read_landed_lines(spark, new_paths))
+    added = product_totals_from_lines(read_landed_lines(spark, [escape_path(p) for p in new_paths]))
     merged = (
         totals.unionByName(added)
         .groupBy("product_id")
         .agg(F.sum("total_quantity").cast("long").alias("total_quantity"))
     )
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = f"{seq + 1:015d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(f"{state_path}/totals/version={version}")
     counted.unionByName(new_files).write.mode("errorifexists").parquet(
         f"{state_path}/files/version={version}"

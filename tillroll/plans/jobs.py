@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
 from tillroll.operators.ranking import top_n
-from tillroll.operators.reports import money
+from tillroll.operators.summary import local_sales_summary, sales_sql_report
+from tillroll.functions.numbers import sum_to_cents
 from tillroll.session import fresh_dir
 from tillroll.sources.csv import read_sales_csv, typed_sales_from_lines, write_sales_csv
 from tillroll.sources.lines import read_landed_lines
@@ -120,7 +121,7 @@ def category_revenue_job(spark: SparkSession, input_path: str, output_path: str)
         ingest.CATEGORY_JOB,
         output_path,
         "revenue",
-        money(F.sum("amount")),
+        sum_to_cents(F.col("amount")),
         "decimal(38,2)",
     )
 
@@ -131,6 +132,27 @@ def product_totals_from_lines(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("total_quantity"))
 
 
+def csv_sales_report(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The Spark SQL sales report straight from the CSV files under ``csv_path``.
+
+    The lines are parsed once into a typed table, which the sections of the report then
+    read column by column.
+    """
+    return sales_sql_report(spark, _typed_files(spark, csv_path))
+
+
+def csv_sales_summary(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The exploratory sales summary straight from the CSV files under ``csv_path``."""
+    return local_sales_summary(_typed_files(spark, csv_path))
+
+
+def _typed_files(spark: SparkSession, csv_path: str) -> DataFrame:
+    lines = read_landed_lines(spark, csv_path).withColumn("line_no", F.lit(None).cast("long"))
+    table = fresh_dir(spark, "typed-sales")
+    typed_sales_from_lines(lines).drop("file_name", "line_no").write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def export_key_value_view(spark: SparkSession, lines: DataFrame, output_path: str) -> JobResult:
     """Write the units-per-product view of ``lines`` and read it back with positions."""
     _refuse_existing(spark, output_path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import fresh_dir
 from tillroll.streaming import jobs
 from tillroll.streaming.leaderboard import Leaderboard, LeaderboardSpec, WindowRevenue
-from tillroll.streaming.source import feed_table_source
+from tillroll.streaming.source import FeedSource, feed_table_source
 
 
 def stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,16 @@ def stream_top5_leaderboard(spark: SparkSession, data_dir: str, trigger: str = "
     return board.published()
 
 
+def live_leaderboard(spark: SparkSession, feed_folder: str, state_folder: str, seconds: float | None = None) -> DataFrame:
+    """The leaderboard over files landing in ``feed_folder``, until stopped or for ``seconds``.
+
+    ``state_folder`` holds the published table and the checkpoint; a later run goes on there.
+    """
+    board = Leaderboard(spark, state_folder, LeaderboardSpec())
+    board.run_live(FeedSource(feed_folder), seconds=seconds)
+    return board.published()
+
+
 def stream_spike_alert_job(
     spark: SparkSession, data_dir: str, threshold: int = 50, trigger: str = "5 seconds"
 ) -> DataFrame:

@@ -45,8 +45,9 @@ def typed_sales_from_lines(lines: DataFrame) -> DataFrame:
     """
     options = {
         **CSV_QUOTING,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
+        # Fields are trimmed anyway, and a quote counts only if no space comes before it.
+        "ignoreLeadingWhiteSpace": "true",
+        "ignoreTrailingWhiteSpace": "true",
         "mode": "PERMISSIVE",
     }
     record = F.from_csv(

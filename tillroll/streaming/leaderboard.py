@@ -22,14 +22,16 @@ folders committed and writes nothing again.
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.numbers import sum_in_parts, to_cents, whole_and_part
 from tillroll.operators import windows as W
-from tillroll.operators.reports import money
 from tillroll.sources.fs import child_names, path_exists
 from tillroll.streaming.jobs import sized, write_once
 from tillroll.streaming.source import FeedSource, apply_trigger, drive
@@ -51,7 +53,7 @@ class LeaderboardSpec:
     length: str = W.WINDOW_LENGTH
     slide: str = W.WINDOW_SLIDE
     threshold: int | None = None
-    lateness_seconds: int = 900
+    lateness_seconds: int = 5
     compact_every: int = 100
 
 
@@ -70,7 +72,6 @@ class WindowedTotals:
 
     key: str = "key"
     measure: str = "value"
-    total_type: str = "long"
     output_schema: str = ""
 
     def __init__(self, spark: SparkSession, base: str, spec: LeaderboardSpec = LeaderboardSpec()):
@@ -83,7 +84,10 @@ class WindowedTotals:
         self.board = f"{self.base}/board"
         self.windows = f"{self.base}/windows"
         self.compacted = f"{self.base}/compacted"
-        self._length: int | None = None
+        self._intervals: dict[str, int] = {}
+        self._rows: dict[int, tuple[int | None, int | None]] = {}
+        # A micro-batch and an advance of the same job never publish at once.
+        self._publishing = threading.RLock()
 
     # -- state helpers -------------------------------------------------------
     def _read(self, path: str) -> DataFrame | None:
@@ -126,17 +130,20 @@ class WindowedTotals:
         latest = self._latest_recorded(below=version)
         if latest is None:
             return None, None
-        row = self.spark.read.parquet(self._version_path(self.progress, latest)).first()
-        return row["max_received_us"], row["frontier_us"]
+        if latest not in self._rows:
+            row = self.spark.read.parquet(self._version_path(self.progress, latest)).first()
+            self._rows = {latest: (row["max_received_us"], row["frontier_us"])}
+        return self._rows[latest]
 
     def _length_us(self) -> int:
         """Window length in microseconds (``spec.length`` read as a Spark interval)."""
-        if self._length is None:
-            row = self.spark.range(1).select(
-                (F.expr(f"INTERVAL {self.spec.length}").cast("long") * F.lit(1_000_000)).alias("us")
-            ).first()
-            self._length = int(row.us)
-        return self._length
+        return self._micros(self.spec.length)
+
+    def _micros(self, interval: str) -> int:
+        if interval not in self._intervals:
+            length = F.expr(f"INTERVAL {interval}").cast("long") * F.lit(1_000_000)
+            self._intervals[interval] = int(self.spark.range(1).select(length).first()[0])
+        return self._intervals[interval]
 
     def _hours_between(self, lo_us: int | None, hi_us: int | None) -> list[int]:
         """Stored window hours whose windows may start in [lo_us, hi_us]."""
@@ -190,7 +197,7 @@ class WindowedTotals:
         totals = (
             partials.join(chosen, "window_start", "left_semi")
             .groupBy("window_start", "window_end", self.key)
-            .agg(F.sum("total").cast(self.total_type).alias("total"))
+            .agg(self.combine(F.col("total")).alias("total"))
         )
         board_path = self._version_path(self.board, version)
         if not path_exists(self.spark, f"{board_path}/_SUCCESS"):
@@ -207,6 +214,10 @@ class WindowedTotals:
 
     # -- the per-batch handler -------------------------------------------------------
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._publishing:
+            self._handle_batch(batch, batch_id)
+
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id * BATCH_STRIDE
         if path_exists(self.spark, self._version_path(self.progress, version) + "/_SUCCESS"):
             return
@@ -216,7 +227,7 @@ class WindowedTotals:
             ok.withColumn("_w", w)
             .groupBy("_w", self.key)
             .agg(
-                F.sum(self.measure).cast(self.total_type).alias("total"),
+                self.combine(F.col(self.measure)).alias("total"),
                 F.max(F.unix_micros("received_at")).alias("last_received_us"),
             )
             .select(
@@ -249,7 +260,7 @@ class WindowedTotals:
             if prev_frontier is not None and prev_frontier >= END_OF_INPUT_US:
                 frontier = prev_frontier
             elif latest is not None:
-                frontier = latest - int(self.spec.lateness_seconds) * 1_000_000
+                frontier = max(latest - int(self.spec.lateness_seconds) * 1_000_000, prev_frontier or 0)
             else:
                 frontier = prev_frontier
             if frontier is not None:
@@ -275,20 +286,51 @@ class WindowedTotals:
         A live stream with no new lines runs no micro-batches, so its frontier
         stands still; calling this with the current time minus the allowed lateness
         publishes the windows that have become complete meanwhile. It is recorded
-        like a batch (the version after the last one), so it is never repeated.
+        like a batch (the version after the last one), so it is never repeated. A call
+        that finds no window to publish records nothing, so there is no limit to them.
         """
+        with self._publishing:
+            self._advance(until_us)
+
+    def _advance(self, until_us: int) -> None:
         last = self._latest_recorded()
         if last is None:
             return
         prev_max, prev_frontier = self._before(last + 1)
         if prev_frontier is not None and prev_frontier >= until_us:
             return
+        if until_us < END_OF_INPUT_US and not self._ends_between(prev_frontier, until_us, prev_max):
+            return
         version = last + 1
-        if version % BATCH_STRIDE == 0:
-            raise RuntimeError("too many advances since the last micro-batch")
         self._publish(version, prev_frontier, until_us, None, [])
         self._record(version, prev_max, until_us)
 
+    def _ends_between(self, after_us: int | None, until_us: int, latest_us: int | None) -> bool:
+        """Whether a window that can hold rows ends after ``after_us``, up to ``until_us``.
+
+        Rows reach up to ``latest_us``, and no window that holds them ends more than a
+        window's length later.
+        """
+        if latest_us is None:
+            return False
+        last = min(until_us, latest_us + self._length_us())
+        slide = self._micros(self.spec.slide)
+        return after_us is None or (last - self._length_us()) // slide > (after_us - self._length_us()) // slide
+
+    def run_live(self, source: FeedSource, trigger: str = "5 seconds", seconds: float | None = None) -> None:
+        """Run until stopped (or for ``seconds``), publishing windows as the clock passes them.
+
+        Between micro-batches the clock moves the frontier, so that a window is published
+        within seconds of its end even if no more lines arrive.
+        """
+        query = self.start(source, trigger, wait=False)
+        until = None if seconds is None else time.monotonic() + seconds
+        try:
+            while not query.awaitTermination(1) and (until is None or time.monotonic() < until):
+                self.advance(int((time.time() - self.spec.lateness_seconds) * 1_000_000))
+        finally:
+            query.stop()
+
     def close(self) -> None:
         """The input has ended: publish every window not yet complete."""
         self.advance(END_OF_INPUT_US)
@@ -321,7 +363,9 @@ class WindowedTotals:
             boards.append(self.spark.read.parquet(f"{self.compacted}/upto={base:014d}/board"))
             windows.append(self.spark.read.parquet(f"{self.compacted}/upto={base:014d}/windows"))
         after = -1 if base is None else base
-        keep = [v for v in self._versions(self.windows, after) if upto is None or v <= upto]
+        # ``progress`` is written last: a step that was stopped before it does not count yet.
+        recorded = set(self._versions(self.progress, after))
+        keep = [v for v in self._versions(self.windows, after) if v in recorded and (upto is None or v <= upto)]
         board_versions = set(self._versions(self.board, after))
         if keep:
             windows.append(self.spark.read.parquet(*[self._version_path(self.windows, v) for v in keep]))
@@ -379,6 +423,10 @@ class WindowedTotals:
         """Upper estimate of published rows per window, for sizing output files."""
         return 1_000
 
+    def combine(self, values: Column) -> Column:
+        """The sum of measures, or of such sums."""
+        return F.sum(values).cast("long")
+
     def ok_rows(self, feed: DataFrame) -> DataFrame:
         """(received_at, key, measure) of the feed rows that count."""
         raise NotImplementedError
@@ -394,7 +442,6 @@ class Leaderboard(WindowedTotals):
 
     key = "product_id"
     measure = "quantity"
-    total_type = "long"
     output_schema = (
         "window_start timestamp, window_end timestamp, rank int, product_id string, total_quantity bigint"
     )
@@ -419,11 +466,13 @@ class WindowRevenue(WindowedTotals):
 
     key = "category"
     measure = "amount"
-    total_type = "decimal(38,6)"
     output_schema = "window_start timestamp, window_end timestamp, category string, revenue decimal(38,2)"
 
     def ok_rows(self, feed: DataFrame) -> DataFrame:
-        return W.ok_feed_categories(feed)
+        return W.ok_feed_categories(feed).withColumn("amount", whole_and_part(F.col("amount")))
+
+    def combine(self, values: Column) -> Column:
+        return sum_in_parts(values)
 
     def present(self, totals: DataFrame) -> DataFrame:
-        return totals.select("window_start", "window_end", "category", money(F.col("total")).alias("revenue"))
+        return totals.select("window_start", "window_end", "category", to_cents(F.col("total")).alias("revenue"))

@@ -53,8 +53,11 @@ class FeedSource:
 
 
 def feed_table_source(data_dir: str, max_files_per_trigger: int | None = None) -> FeedSource:
-    """The ``txn_feed`` table of a data folder read as a stream."""
-    return FeedSource(data_dir.rstrip("/"), "txn_feed.parquet", max_files_per_trigger)
+    """The ``txn_feed`` table of a data folder read as a stream.
+
+    The table may be one file or a folder of part files, hence the pattern.
+    """
+    return FeedSource(f"{data_dir.rstrip('/')}/txn_feed.parquet*", None, max_files_per_trigger)
 
 
 # How a stream is driven: "available" processes what has landed and stops
