@@ -163,7 +163,9 @@ def mix(
                 )
             ),
         )
-        .join(taken, ["source_no", "block"])
+        # Spark takes the drawn slots for as few as the plan they come from, and would
+        # broadcast them, though there are as many as blocks in the mix.
+        .join(taken.hint("merge"), ["source_no", "block"])
         .select(
             "doc",
             "turn",
