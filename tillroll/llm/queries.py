@@ -117,10 +117,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     base = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [
-        F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.PATTERN_KINDS
-    ]
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number_of(kind) for kind in personal_data.PATTERN_KINDS]
     return found.select(
         "doc_id", *counts, digest(written(base)).alias("base_sha256"), F.array_join(written(F.col("spans")), ",").alias("spans")
     )
