@@ -107,7 +107,9 @@ def _spelling(rows: DataFrame, url: str) -> DataFrame:
 
 
 def _features(rows: DataFrame, url: str, suffixes: DataFrame) -> DataFrame:
-    spelled = _spelling(rows, url).join(suffixes, F.col("suffix") == F.col("of_suffix"), "left")
+    # There are no more suffixes than URLs in the training sample. Most URLs share a few
+    # suffixes, so a shuffle by suffix would gather them in a few tasks.
+    spelled = _spelling(rows, url).join(F.broadcast(suffixes), F.col("suffix") == F.col("of_suffix"), "left")
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         spelled.fillna({"suffix_urls": 0.0, "suffix_blocked": 0.5})
     )
