@@ -73,3 +73,18 @@ def test_spike_detector_reads_checkpointed_totals(spark, sf):
     plan = executed_plan(checks.learned_spike_detector(spark, sf))
     # The feed is parsed once, into the checkpoint; the baselines read that copy.
     assert "FileScan parquet" not in plan and "Window " not in plan
+
+
+def test_scorecard_totals_reuse_the_aggregate(spark, sf):
+    assert "ReusedExchange" in executed_plan(reports.category_scorecard(spark, sf))
+
+
+def test_valid_rows_reads_and_splits_each_line_once(spark, sf):
+    plan = executed_plan(ingest.valid_rows(spark, sf))
+    assert plan.count("FileScan") == 1 and plan.count("split(") == 1
+
+
+def test_duplicate_ids_shuffle_digests_not_rows(spark, sf):
+    plan = executed_plan(checks.duplicate_order_ids(spark, sf))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert exchanges and not any("customer_id" in keys for keys in exchanges)

@@ -11,7 +11,7 @@ execution broadcasts when the statistics are small and splits when a key is skew
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.windows import sliding_product_quantity
@@ -45,6 +45,11 @@ def adaptive_spike_alerts(feed: DataFrame, k: float = 3.0) -> DataFrame:
     )
 
 
+def _median(values: str) -> Column:
+    """The median to within 1/10,000 of the ranks, in a buffer of bounded size."""
+    return F.percentile_approx(values, 0.5, 10_000).cast("double")
+
+
 def learned_spike_scores(feed: DataFrame, cutoff: float = ROBUST_Z_CUTOFF) -> DataFrame:
     """Score every (window, product) total against the product's learned baseline.
 
@@ -56,14 +61,14 @@ def learned_spike_scores(feed: DataFrame, cutoff: float = ROBUST_Z_CUTOFF) -> Da
     """
     totals = window_totals_once(feed)
     centre = totals.groupBy("product_id").agg(
-        F.percentile("total_quantity", 0.5).alias("baseline_median"),
+        _median("total_quantity").alias("baseline_median"),
         F.stddev_pop("total_quantity").alias("_sd"),
         F.count("*").alias("windows_seen"),
     )
     deviations = totals.join(centre, "product_id").withColumn(
         "_dev", F.abs(F.col("total_quantity") - F.col("baseline_median"))
     )
-    spread = deviations.groupBy("product_id").agg(F.percentile("_dev", 0.5).alias("baseline_mad"))
+    spread = deviations.groupBy("product_id").agg(_median("_dev").alias("baseline_mad"))
     scored = deviations.join(spread, "product_id")
     scale = (
         F.when(F.col("baseline_mad") > 0, F.col("baseline_mad") * F.lit(MAD_TO_SD))

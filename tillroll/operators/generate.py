@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import number_rows
+from tillroll.operators.validation import bounded_broadcast
 from tillroll.schema import SALES_FIELDS
 
 # Value domains of the generated sales.
@@ -31,9 +33,6 @@ SHIPPING = (2.0, 12.0)
 AGES = (18, 70)
 DELIVERY_DAYS = (1, 10)
 
-# Most price bands a generator run accepts (they are inlined into the plan).
-MAX_BANDS = 1_000
-
 _TWO_53 = float(2**53)
 
 
@@ -75,30 +74,22 @@ def generate_sales(
 
     ``partitions`` only changes how the work is split, never the rows.
     """
-    rows = bands.select("category", "min_price", "max_price").orderBy("category").limit(MAX_BANDS + 1).collect()
-    if not rows or len(rows) > MAX_BANDS:
-        raise ValueError(f"need between 1 and {MAX_BANDS} price bands, got {len(rows)}")
-    band_array = F.array(
-        *[
-            F.struct(
-                F.lit(r.category).alias("category"),
-                F.lit(float(r.min_price)).alias("lo"),
-                F.lit(float(r.max_price)).alias("hi"),
-            )
-            for r in rows
-        ]
+    numbered = number_rows(
+        bands.select("category", F.col("min_price").cast("double").alias("lo"), F.col("max_price").cast("double").alias("hi")),
+        [F.asc("category"), F.asc("lo"), F.asc("hi")],
+        "band_no",
     )
+    n_bands = numbered.count()
+    if not n_bands:
+        raise ValueError("need at least one price band")
 
     def u(name: str) -> Column:
         return uniform(seed, name)
 
-    band_idx = F.least(F.floor(u("category") * len(rows)).cast("int"), F.lit(len(rows) - 1))
+    band_no = F.least(F.floor(u("category") * n_bands), F.lit(n_bands - 1)).cast("int") + 1
     ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
-    base = ids.select(
-        "id",
-        F.element_at(band_array, band_idx + 1).alias("band"),
-    )
-    price = F.round(F.col("band.lo") + (F.col("band.hi") - F.col("band.lo")) * u("price"), 2).cast("decimal(12,2)")
+    base = ids.withColumn("_band", band_no).join(bounded_broadcast(numbered), F.col("_band") == F.col("band_no"))
+    price = F.round(F.col("lo") + (F.col("hi") - F.col("lo")) * u("price"), 2).cast("decimal(12,2)")
     discount = (F.floor(u("discount") * DISCOUNT_STEPS) * 5).cast("decimal(4,0)") / F.lit(100)
     quantity = weighted_quantity(u("quantity"))
     rate = F.round(F.lit(MARGIN_RATE[0]) + (MARGIN_RATE[1] - MARGIN_RATE[0]) * u("margin"), 4).cast("decimal(6,4)")
@@ -107,7 +98,7 @@ def generate_sales(
         F.concat(F.lit("O"), (F.col("id") + FIRST_ORDER_ID).cast("string")).alias("order_id"),
         F.concat(F.lit("C"), integer_between(*CUSTOMER_IDS, u("customer")).cast("string")).alias("customer_id"),
         F.concat(F.lit("P"), integer_between(*PRODUCT_IDS, u("product")).cast("string")).alias("product_id"),
-        F.col("band.category").alias("category"),
+        "category",
         price.alias("price"),
         discount.cast("decimal(4,2)").alias("discount"),
         quantity.alias("quantity"),

@@ -267,21 +267,21 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 def valid_rows(lines: DataFrame) -> DataFrame:
     """The lines each job can use, with the job's key and number:
     (file_name, line_no, job, key, number), number as DECIMAL(38,6)."""
-    product = with_job_status(lines, PRODUCT_JOB).where(F.col("status") == "ok").select(
-        "file_name",
-        "line_no",
-        F.lit(PRODUCT_JOB.name).alias("job"),
-        F.col("product_id").alias("key"),
-        F.col("quantity").cast("decimal(38,6)").alias("number"),
-    )
-    category = with_job_status(lines, CATEGORY_JOB).where(F.col("status") == "ok").select(
-        "file_name",
-        "line_no",
-        F.lit(CATEGORY_JOB.name).alias("job"),
-        F.col("category").alias("key"),
-        F.col("amount").alias("number"),
+    staged = _split_once(lines, "line")
+    for job in JOBS:
+        staged = staged.withColumns(_parts(job))
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(job.name).alias("job"),
+                _status(job).alias("status"),
+                F.col(f"_{job.name}_key").alias("key"),
+                F.col(f"_{job.name}_number").cast("decimal(38,6)").alias("number"),
+            )
+            for job in JOBS
+        ]
     )
-    return product.unionByName(category)
+    return staged.select("file_name", "line_no", F.inline(pairs)).where(F.col("status") == "ok").drop("status")
 
 
 SPLIT_FIELDS_SQL = r"""

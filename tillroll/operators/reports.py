@@ -143,13 +143,16 @@ def category_scorecard(sales: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("raw"),
         returned_rows(F.col("returned")).alias("returned_rows"),
     )
-    total = per.select(F.sum("raw")).scalar()
+    # The totals use every column of the aggregate, so that Spark computes it once for both.
+    totals = per.select(
+        F.struct(*[F.sum(c).alias(c) for c in ("raw", "order_count", "total_quantity", "returned_rows")])
+    ).scalar()
     return per.select(
         "category",
         "order_count",
         "total_quantity",
         money(F.col("raw")).alias("revenue"),
-        _share(F.col("raw"), total).alias("share_pct"),
+        _share(F.col("raw"), totals["raw"]).alias("share_pct"),
         percent_half_even(F.col("returned_rows"), F.col("order_count")).alias("return_rate_pct"),
     )
 

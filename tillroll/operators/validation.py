@@ -48,14 +48,14 @@ def amount_mismatches(sales: DataFrame) -> DataFrame:
 def duplicate_order_ids(sales: DataFrame) -> DataFrame:
     """Order ids on more than one row, with the number of distinct row versions.
 
-    Two aggregates, each combined inside every task before its shuffle: exact
-    copies collapse to one row per version (grouping on all 17 columns, null
-    equal to null) before the first shuffle, which spreads by the whole row, and
-    the versions of an order collapse to one partial row per task before the
-    shuffle by order_id. An order id repeated on a large share of the rows
+    A row is told apart by a SHA-256 digest of all its columns as JSON, where a null is
+    left out and so differs from any text; only ids and digests are shuffled. Of the two
+    aggregates, each combined inside every task before its shuffle, the first spreads by
+    id and digest and the second by id. An order id repeated on a large share of the rows
     therefore never lands whole in one task.
     """
-    versions = sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
+    row = F.unhex(F.sha2(F.to_json(F.struct(*SALES_COLUMNS), {"ignoreNullFields": "true"}), 256))
+    versions = sales.select("order_id", row.alias("row")).groupBy("order_id", "row").agg(F.count("*").alias("copies"))
     per_order = versions.groupBy("order_id").agg(
         F.sum("copies").cast("long").alias("row_count"),
         F.count("*").cast("long").alias("version_count"),
