@@ -76,7 +76,9 @@ def test_spike_detector_reads_checkpointed_totals(spark, sf):
 
 
 def test_scorecard_totals_reuse_the_aggregate(spark, sf):
-    assert "ReusedExchange" in executed_plan(reports.category_scorecard(spark, sf))
+    report = reports.category_scorecard(spark, sf)
+    report.collect()
+    assert "ReusedExchange" in report._jdf.queryExecution().executedPlan().toString()
 
 
 def test_valid_rows_reads_and_splits_each_line_once(spark, sf):

@@ -189,6 +189,38 @@ def feed_gaps(feed: DataFrame, gap_seconds: float = 5.0) -> DataFrame:
     )
 
 
+def spike_episodes(feed: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row for each sales spike: alert windows of a product that overlap or touch.
+
+    ``alerts`` are windows of :func:`spikes` over the same ``feed``. The units sold in an
+    episode count every feed row once. For that the feed is summed in steps of one window
+    slide, of which windows are made up, so an episode joins its steps by equal keys.
+    """
+    order = Window.partitionBy("product_id").orderBy("window_start")
+    opens = F.coalesce(F.col("window_start") > F.lag("window_end").over(order), F.lit(True))
+    episodes = (
+        alerts.withColumn("opens", opens.cast("int"))
+        .withColumn("episode", F.sum("opens").over(order))
+        .groupBy("product_id", "episode")
+        .agg(
+            F.min("window_start").alias("episode_start"),
+            F.max("window_end").alias("episode_end"),
+            F.count("*").alias("alert_count"),
+            F.max("total_quantity").alias("peak_quantity"),
+        )
+    )
+    slide = F.expr(f"INTERVAL {WINDOW_SLIDE}")
+    steps = episodes.withColumn(
+        "window_start", F.explode(F.sequence("episode_start", F.col("episode_end") - slide, slide))
+    )
+    sold = tumbling_product_quantity(feed, WINDOW_SLIDE).select("product_id", "window_start", "total_quantity")
+    return (
+        steps.join(sold, ["product_id", "window_start"])
+        .groupBy("product_id", "episode_start", "episode_end", "alert_count", "peak_quantity")
+        .agg(F.sum("total_quantity").cast("long").alias("total_quantity"))
+    )
+
+
 # Reference SQL (DuckDB) over ``txn_feed``; ``FEED_SQL`` applies both jobs' rules.
 FEED_SQL = r"""
 WITH split AS (
@@ -302,3 +334,21 @@ FROM (SELECT received_at, lead(received_at) OVER (ORDER BY received_at) AS nxt
       FROM txn_feed WHERE received_at IS NOT NULL)
 WHERE epoch_us(nxt) - epoch_us(received_at) > 5000000
 """
+
+SPIKE_EPISODES_SQL = f"""
+WITH marked AS (
+  SELECT *, CASE WHEN window_start <= lag(window_end) OVER (PARTITION BY product_id ORDER BY window_start)
+                 THEN 0 ELSE 1 END AS opens
+  FROM ({SPIKE_ALERTS_SQL})
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY product_id ORDER BY window_start) AS episode FROM marked
+), episodes AS (
+  SELECT product_id, min(window_start) AS episode_start, max(window_end) AS episode_end,
+         CAST(count(*) AS BIGINT) AS alert_count, max(total_quantity) AS peak_quantity
+  FROM numbered GROUP BY product_id, episode
+)
+SELECT e.*, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM episodes e JOIN ({OK_FEED_SQL}) f
+  ON f.product_id = e.product_id AND f.received_at >= e.episode_start AND f.received_at < e.episode_end
+GROUP BY ALL
+"""

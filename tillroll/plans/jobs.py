@@ -12,10 +12,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import ingest
+from tillroll.operators import cleaning, ingest
 from tillroll.operators.ranking import top_n
 from tillroll.operators.summary import local_sales_summary, sales_sql_report
+from tillroll.operators.windows import FEED_SQL
 from tillroll.functions.numbers import sum_to_cents
+from tillroll.functions.text import strip
+from tillroll.plans.streams import stream_archive
 from tillroll.session import fresh_dir
 from tillroll.sources.csv import read_sales_csv, typed_sales_from_lines, write_sales_csv
 from tillroll.sources.lines import read_landed_lines
@@ -241,6 +244,51 @@ def quarantine_bad_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_bad_lines(spark, txn_lines(spark, data_dir), out).view
 
 
+def clean_sales_table(spark: SparkSession, sales: DataFrame, output_path: str) -> JobResult:
+    """Write the cleaned sales table to a new location and read it back."""
+    _refuse_existing(spark, output_path)
+    cleaning.clean_sales(sales).write.mode("errorifexists").parquet(output_path)
+    return JobResult(view=spark.read.parquet(output_path), output=output_path)
+
+
+def clean_sales_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``transactions`` with labels spelled one way and without repeated rows."""
+    return clean_sales_table(spark, transactions(spark, data_dir), fresh_dir(spark, "clean-sales")).view
+
+
+def merge_product_totals(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Units sold per product so far, from landed lines and the live feed together.
+
+    Orders of the feed that are also on a usable landed line were counted by the batch
+    already, and only count there. An empty order id is no order and matches nothing.
+    """
+
+    def usable(rows: DataFrame) -> DataFrame:
+        parsed = ingest.with_job_status(rows.select("line"), ingest.PRODUCT_JOB).where(F.col("status") == "ok")
+        return parsed.select(strip(F.substring_index("line", ",", 1)).alias("order_id"), "product_id", "quantity")
+
+    landed, live = usable(lines), usable(feed)
+    orders = landed.select("order_id").distinct()
+    named = live.where(F.col("order_id") != "").join(orders, "order_id", "left_anti")
+    fresh = named.unionByName(live.where(F.col("order_id") == ""))
+    none = F.lit(0).cast("long")
+    # Each side is summed by itself first, so a best-selling product is one row a task.
+    both = (
+        landed.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("batch_quantity"), none.alias("live_quantity"))
+    ).unionByName(
+        fresh.groupBy("product_id").agg(none.alias("batch_quantity"), F.sum("quantity").cast("long").alias("live_quantity"))
+    )
+    totals = both.groupBy("product_id").agg(
+        F.sum("batch_quantity").cast("long").alias("batch_quantity"), F.sum("live_quantity").cast("long").alias("live_quantity")
+    )
+    return totals.withColumn("total_quantity", F.col("batch_quantity") + F.col("live_quantity"))
+
+
+def merged_product_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch and live units per product; the feed comes through the archive's stream."""
+    return merge_product_totals(txn_lines(spark, data_dir), stream_archive(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, built on the line-status SQL.
 def _with_parsed(select: str, parsed_sql: str) -> str:
     return f"WITH parsed AS ({parsed_sql}) {select}"
@@ -272,3 +320,23 @@ LINE_TOP_PRODUCTS_JOB_SQL = _with_parsed(
 )
 
 EXPORT_SALES_CSV_SQL = "SELECT * FROM transactions"
+
+MERGED_PRODUCT_TOTALS_SQL = f"""
+WITH landed AS (
+  SELECT trim(string_split(line, ',')[1], chr(32) || chr(9) || chr(13) || chr(10)) AS order_id,
+         pkey AS product_id, CAST(qty AS BIGINT) AS quantity
+  FROM ({ingest.CLASSIFIED_LINES_SQL}) WHERE product_status = 'ok'
+), live AS (
+  SELECT trim(string_split(line, ',')[1], chr(32) || chr(9) || chr(13) || chr(10)) AS order_id,
+         pkey AS product_id, CAST(qty AS BIGINT) AS quantity
+  FROM ({FEED_SQL}) WHERE status = 'ok'
+), counted AS (
+  SELECT product_id, quantity AS b, 0 AS l FROM landed
+  UNION ALL
+  SELECT product_id, 0, quantity FROM live
+  WHERE order_id = '' OR order_id NOT IN (SELECT order_id FROM landed)
+)
+SELECT product_id, CAST(sum(b) AS BIGINT) AS batch_quantity, CAST(sum(l) AS BIGINT) AS live_quantity,
+       CAST(sum(b) + sum(l) AS BIGINT) AS total_quantity
+FROM counted GROUP BY product_id
+"""

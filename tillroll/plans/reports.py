@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import reports, summary
+from tillroll.operators import forecast, reports, returns, summary
 from tillroll.sources.tables import transactions
 
 
@@ -126,3 +126,13 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_time_report(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
     """Delivery days and late-delivery rate per region and category."""
     return reports.delivery_time_report(transactions(spark, data_dir), late_after_days)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str, first_month: str = "2025-10", months: int = 3) -> DataFrame:
+    """Units that every product is likely to sell in the coming months, to plan stock."""
+    return forecast.demand_forecast(transactions(spark, data_dir), first_month, months)
+
+
+def return_risk_scores(spark: SparkSession, data_dir: str, split_date: str = "2025-07-01") -> DataFrame:
+    """Every order with its probability of return, learned from the orders before ``split_date``."""
+    return returns.return_risk(transactions(spark, data_dir), split_date)
