@@ -50,6 +50,26 @@ def test_every_operator_takes_odd_and_empty_tables(spark):
         assert quality_rules.kept_documents(docs).columns == docs.columns == mixing.mixed_documents(docs).columns
 
 
+def test_rows_without_a_key(spark):
+    rng = random.Random(8)
+    long, other = sentence(rng, 300), sentence(rng, 200)
+    near = long.rsplit(" ", 1)[0] + " end"
+    rows = [(5, long), (None, long), (None, near), (7, near), (None, other), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x", "y") for i, t in rows], SCHEMA)
+    found = near_duplicates.similar_documents(docs).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == {(5, 5): 1, (7, 5): 1, (None, 5): 2, (None, None): 2}
+    single = docs.where("doc_id is not null").union(docs.where(F.col("text") == other))
+    taken = mixing.mix(single)[0].agg(F.sum("taken")).first()[0]
+    mixed = mixing.mixed_documents(single)
+    assert mixed.agg(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] == taken > 0
+    assert not mixed.where("doc_id is null").isEmpty()
+    labels = spark.createDataFrame([(5, 1, 0), (None, 0, 1)], "doc_id long, quality int, toxic int")
+    assert site_quality(docs, labels, F.col("source"), F.col("lang")).count() == 6
+    assert toxicity.score_toxicity(docs, toxicity.sample_and_train(docs, labels)).count() == 6
+    assert language.identify_language(docs, language.sample_and_train(docs)).count() == 6
+    assert sharding.assign_shards(docs, "doc_id", 5).where("doc_id is null").select("shard").distinct().count() == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (500, 501), (501, 500)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

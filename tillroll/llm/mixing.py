@@ -186,8 +186,8 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
 
     Every turn through a source gives a row with the words that it takes of the document,
     in order; a document that lies in its blocks as a whole keeps its text unchanged. All
-    other columns stay as they are. ``key`` tells documents apart; repeated rows are laid
-    out once for each.
+    other columns stay as they are. ``key`` tells documents apart, and null is a key like any
+    other; repeated rows are laid out once for each.
     """
     _, pieces = mix(docs, key, text, source, **settings)
     turns = (
@@ -211,5 +211,5 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     def some_or_all(tokens: Column) -> Column:
         return F.when(F.size(tokens) == F.col("_taken"), F.col(text)).otherwise(cut(tokens))
 
-    taken = docs.join(turns, F.col(key) == F.col("_of"))
+    taken = docs.join(turns, F.col(key).eqNullSafe(F.col("_of")))
     return taken.withColumn(text, F.transform(F.array(tokens), some_or_all)[0]).select(*docs.columns)

@@ -254,16 +254,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``component_id``, the smallest key that it reaches over links, its own included.
 
     A null text, or one without words, has an empty set and links with nothing. A text of
-    fewer than ``width`` words is one shingle. Repeated rows are in one group. Other
+    fewer than ``width`` words is one shingle. Repeated rows are in one group. A row with a
+    null key links nothing; it gets the group of a row with an equal set, or else null. Other
     columns of ``docs`` are left out, whatever their names.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = saved(signatures(rows, width, percent))
-    sets = saved(signed.where("print is not null").groupBy("print").agg(F.min("doc").alias("doc"), F.first("n").alias("n")))
+    keyed = signed.where("print is not null and doc is not null")
+    sets = saved(keyed.groupBy("print").agg(F.min("doc").alias("doc"), F.first("n").alias("n")))
 
     # Small sets: who shares a subset with the set that adds least to it, and fits, links.
     subsets = (
-        signed.select("print", "n", F.inline("subsets"))
+        keyed.select("print", "n", F.inline("subsets"))
         .select("key", "out", "print", ((F.col("n") - F.col("out")) * (100 - percent) / percent + 1e-9).cast("int").alias("room"))
         .distinct()
     )
@@ -278,7 +280,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
     # Large sets: whoever is in an inverted list with others is a candidate.
-    postings = signed.select("print", F.explode("parts").alias("key"))
+    postings = keyed.select("print", F.explode("parts").alias("key"))
     lists = postings.groupBy(F.col("key").alias("of")).agg(F.min("print").alias("low"), F.max("print").alias("high"))
     candidates = (
         postings.join(lists.where("low < high"), F.col("key") == F.col("of"))
