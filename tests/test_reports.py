@@ -89,3 +89,23 @@ def test_number_rows_matches_row_number(spark):
     got = {r.k: r.rank for r in number_rows(df, order).collect()}
     want = {r.k: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def dated_sales(spark):
+    """Six rows made up for the tests, with a tie, a repeated row and nulls."""
+    rows = [("O1", "P2", "A", 3, "10.00", "2024-01-05"), ("O1", "P2", "A", 3, "10.00", "2024-01-05"), ("O2", "P1", "B", 6, "2.50", "2024-02-01"),
+            ("O3", "P3", None, 9, None, "2024-02-29"), ("O4", None, "B", 1, "1.00", None), ("O5", "P4", "B", None, "4.00", "2024-03-01")]
+    return spark.createDataFrame(rows, "order_id string, product_id string, category string, quantity int, amount string, day string").select(
+        "order_id", "product_id", "category", "quantity", F.col("amount").cast("decimal(18,2)").alias("total_amount"), F.col("day").cast("date").alias("order_date")
+    )
+
+
+def test_reports_by_hand(spark):
+    df = dated_sales(spark)
+    assert [tuple(r) for r in R.top_products(df, 3).orderBy("rank").collect()] == [(1, "P3", 9), (2, "P1", 6), (3, "P2", 6)]
+    months = {"2024-01": (2, Decimal("20.00")), "2024-02": (2, Decimal("2.50")), "2024-03": (1, Decimal("4.00")), None: (1, Decimal("1.00"))}
+    assert {r.month: (r.order_count, r.revenue) for r in R.monthly_activity(df).collect()} == months
+    assert [(r.rank, r.month) for r in R.busiest_months(df, 3).orderBy("rank").collect()] == [(1, "2024-01"), (2, "2024-02"), (3, "2024-03")]
+    assert tuple(R.distinct_counts(df).first()) == (4, 2) and R.transaction_count(df).first()[0] == 6
+    best = [tuple(r) for r in R.top_products_per_category(df, 1).orderBy("category").collect()]
+    assert best == [(None, 1, "P3", 9), ("A", 1, "P2", 6), ("B", 1, "P1", 6)]
