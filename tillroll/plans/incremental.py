@@ -27,7 +27,7 @@ from tillroll.sources.lines import escape_path, list_landed_files, read_landed_l
 TOTALS_SCHEMA = "product_id string, total_quantity bigint"
 
 
-def _latest_commit(spark: SparkSession, state_path: str):
+def latest_commit(spark: SparkSession, state_path: str):
     """The newest commit row; commit folders sort by version, so the newest
     committed folder is read alone."""
     commits = f"{state_path}/commits"
@@ -38,9 +38,20 @@ def _latest_commit(spark: SparkSession, state_path: str):
     return None
 
 
+def commit_run(spark: SparkSession, state_path: str, seq: int, tables: dict[str, DataFrame]) -> str:
+    """Write the tables of run ``seq`` and then its commit row; returns the run's version."""
+    version = f"{seq:015d}-{uuid.uuid4().hex[:8]}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{state_path}/{name}/version={version}")
+    spark.createDataFrame([(seq, version)], "seq long, version string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{state_path}/commits/version={version}")
+    return version
+
+
 def current_totals(spark: SparkSession, state_path: str) -> DataFrame:
     """The totals table of the latest committed run (empty before the first)."""
-    latest = _latest_commit(spark, state_path)
+    latest = latest_commit(spark, state_path)
     if latest is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.parquet(f"{state_path}/totals/version={latest.version}")
@@ -48,7 +59,7 @@ def current_totals(spark: SparkSession, state_path: str) -> DataFrame:
 
 def update_product_totals(spark: SparkSession, landed_path: str, state_path: str) -> DataFrame:
     """Count the files under ``landed_path`` not counted before; return the totals."""
-    latest = _latest_commit(spark, state_path)
+    latest = latest_commit(spark, state_path)
     if latest is None:
         counted = spark.createDataFrame([], "file_name string")
         totals = spark.createDataFrame([], TOTALS_SCHEMA)
@@ -69,12 +80,7 @@ def update_product_totals(spark: SparkSession, landed_path: str, state_path: str
         .groupBy("product_id")
         .agg(F.sum("total_quantity").cast("long").alias("total_quantity"))
     )
-    version = f"{seq + 1:015d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(f"{state_path}/totals/version={version}")
-    counted.unionByName(new_files).write.mode("errorifexists").parquet(
-        f"{state_path}/files/version={version}"
+    version = commit_run(
+        spark, state_path, seq + 1, {"totals": merged, "files": counted.unionByName(new_files)}
     )
-    spark.createDataFrame(
-        [(seq + 1, version, len(new_paths))], "seq long, version string, new_files long"
-    ).coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/commits/version={version}")
     return spark.read.parquet(f"{state_path}/totals/version={version}")
