@@ -21,8 +21,12 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = near_duplicates.similar_documents(docs)
+    """One document, that with the smallest id, of each group of near copies.
+
+    Texts are near copies if they share four fifths of their five-word passages, so that a
+    copy with a passage added still counts as one.
+    """
+    groups = near_duplicates.similar_documents(docs, width=5, percent=80)
     copies = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 

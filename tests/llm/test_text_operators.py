@@ -76,7 +76,8 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)} | {500: 500, 501: 500}
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_near_copies_equal_all_pairs(spark, width, percent):
     rng, texts = random.Random(1), []
     for size in [*range(1, 40), 60, 90, 150, 400, 1500]:
         base = sentence(rng, size).split()
@@ -90,17 +91,18 @@ def test_near_copies_equal_all_pairs(spark):
     sets = []
     for text in texts:
         w = text.lower().split()
-        sets.append({tuple(w[i : i + 3]) for i in range(max(len(w) - 2, 1))})
+        sets.append({tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1))})
     root = list(range(len(sets)))
     for _ in range(len(sets)):
         before = list(root)
         for a in range(len(sets)):
             for b in range(a):
-                if root[a] != root[b] and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]):
+                if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
         if root == before:
             break
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.similar_documents(table(spark, texts)).collect()}
+    found = near_duplicates.similar_documents(table(spark, texts), width=width, percent=percent)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
     assert len(set(root)) < len(root) - 60
 

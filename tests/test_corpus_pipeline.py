@@ -1,0 +1,19 @@
+"""The stages of the corpus pipeline on small rows made up for the tests."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def documents(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+
+def numbered(stem, n):
+    return " ".join(f"{stem}{i}" for i in range(n))
+
+
+def test_a_copy_with_a_passage_added_is_dropped(spark):
+    text = numbered("w", 100)
+    docs = documents(spark, [(1, text, "s"), (2, f"{text} {numbered('added', 15)}", "s"), (3, numbered("other", 100), "s")])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
