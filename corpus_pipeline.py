@@ -38,7 +38,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The text that the mix takes of each document; what it takes twice is there twice."""
+    """The passages that the mix takes of each document; what it takes twice is there twice."""
     return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

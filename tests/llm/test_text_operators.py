@@ -133,6 +133,16 @@ def test_mix_meets_its_targets(spark):
     assert mixed.select(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] == sum(taken.values())
 
 
+def test_mixed_texts_are_passages_of_their_documents(spark):
+    texts = [" ".join(f"{i}.{j}" for j in range(700)) for i in range(40)]
+    docs = table(spark, texts, lambda i: "abc"[i % 3])
+    mixed = mixing.mixed_documents(docs, block_words=32).select("doc_id", "text").collect()
+    assert all(r["text"].strip() in texts[r["doc_id"]] for r in mixed)
+    assert sum(len(r["text"].split()) for r in mixed) == mixing.mix(docs, block_words=32)[0].agg(F.sum("taken")).first()[0]
+    # Blocks that follow on each other stay one text.
+    assert max(len(r["text"].split()) for r in mixed) > 32
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.source_targets({"a": 600, "b": 10, None: 290}) == {"a": pytest.approx(870 / 4), "b": 30, None: pytest.approx(870 * 3 / 4)}
 

@@ -181,35 +181,41 @@ def mix(
     return rows, pieces.withColumnRenamed("doc", key)
 
 
+def unbroken(cuts: str) -> Column:
+    """The cuts of an ascending array, with those that follow on each other joined to one."""
+    every = F.col(cuts)
+    first = F.filter(every, lambda c, i: ~F.get(every, i - 1)["to_word"].eqNullSafe(c["from_word"]))
+    last = F.filter(every, lambda c, i: ~F.get(every, i + 1)["from_word"].eqNullSafe(c["to_word"]))
+    return F.zip_with(first, last, lambda a, b: F.struct(a["from_word"], b["to_word"]))
+
+
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as the mix takes words of it.
+    """The mix itself: a row of ``docs`` for each passage that the mix takes of it.
 
-    Every turn through a source gives a row with the words that it takes of the document,
-    in order; a document that lies in its blocks as a whole keeps its text unchanged. All
-    other columns stay as they are. ``key`` tells documents apart, and null is a key like any
-    other; repeated rows are laid out once for each.
+    Every turn through a source gives a row for each unbroken run of words that it takes of
+    the document, so that no text joins words with a gap between them; a document that lies
+    in its blocks as a whole keeps its text unchanged. All other columns stay as they are.
+    ``key`` tells documents apart, and null is a key like any other; repeated rows are laid
+    out once for each.
     """
     _, pieces = mix(docs, key, text, source, **settings)
     turns = (
         pieces.distinct()
         .groupBy(F.col(key).alias("_of"), "turn")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("_cuts"),
-            F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"),
-        )
-        .drop("turn")
+        .agg(F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("_cuts"))
+        .select("_of", unbroken("_cuts").alias("_runs"))
     )
     # Each word with the spaces before it, so that a run of words reads as it did.
     tokens = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
 
-    def cut(tokens: Column) -> Column:
-        runs = F.transform(
-            "_cuts", lambda c: F.slice(tokens, (c["from_word"] + 1).cast("int"), (c["to_word"] - c["from_word"]).cast("int"))
-        )
-        return F.array_join(F.flatten(runs), "")
+    def passage(tokens: Column, run: Column) -> Column:
+        length = run["to_word"] - run["from_word"]
+        words = F.slice(tokens, (run["from_word"] + 1).cast("int"), length.cast("int"))
+        return F.when(F.size(tokens) == length, F.col(text)).otherwise(F.array_join(words, ""))
 
-    def some_or_all(tokens: Column) -> Column:
-        return F.when(F.size(tokens) == F.col("_taken"), F.col(text)).otherwise(cut(tokens))
+    def passages(tokens: Column) -> Column:
+        return F.transform("_runs", lambda run: passage(tokens, run))
 
     taken = docs.join(turns, F.col(key).eqNullSafe(F.col("_of")))
-    return taken.withColumn(text, F.transform(F.array(tokens), some_or_all)[0]).select(*docs.columns)
+    found = taken.withColumn("_passages", F.transform(F.array(tokens), passages)[0]).drop(text)
+    return found.withColumn(text, F.explode("_passages")).select(*docs.columns)
