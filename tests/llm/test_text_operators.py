@@ -180,6 +180,15 @@ def test_patterns_and_learned_secrets():
     assert spans[1:4] == [[], [], []]
 
 
+def test_secrets_of_letters_alone():
+    field = personal_data.train(sorted(personal_data.EXAMPLES))
+    # All of these secrets are made up.
+    texts = ["password: correcthorse", "then password = correcthorse, he said", "password=correcthorse", "the secret: marmalade"]
+    found = [[(s["kind"], t[s["start"] : s["end"]]) for s in spans] for t, spans in zip(texts, personal_data.find_in(texts, field), strict=True)]
+    assert found == [[("secret", "correcthorse")]] * 3 + [[("secret", "marmalade")]]
+    assert personal_data.find_in(["my password is lost", "Note: everyone left", "international understanding"], field) == [[]] * 3
+
+
 def test_email_spans_equal_a_plain_search():
     plain, rng = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), random.Random(4)
     for _ in range(3000):
