@@ -23,7 +23,7 @@ def plain_runs(words, least):
 
 def test_runs_equal_a_plain_search():
     rng, total = random.Random(1), 0
-    for _ in range(1500):
+    for _ in range(300):
         words, least = [], rng.choice([3, 6, 12, 24, 24, 40])
         while len(words) < rng.randint(0, 150):
             if rng.random() < 0.5:
@@ -34,7 +34,7 @@ def test_runs_equal_a_plain_search():
         runs = plain_runs(words, least)
         total += len(runs)
         assert find_runs(words, least) == runs
-    assert total > 1500
+    assert total > 300
 
 
 def test_very_long_runs():

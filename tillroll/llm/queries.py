@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language, mixing, near_duplicates, personal_data, quality_rules, sharding, site_quality, toxicity
+from tillroll.llm import decontamination, language, mixing, near_duplicates, packing, personal_data, quality_rules, sharding, site_quality, toxicity
 from tillroll.llm.shared import held_out
 from tillroll.llm.url_filter import ALLOW, BLOCK, UrlRule, example_urls, judge_urls
 from tillroll.sources.tables import load_table
@@ -125,3 +127,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, digest(written(base)).alias("base_sha256"), F.array_join(written(F.col("spans")), ",").alias("spans")
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048.
+
+    ``tokenizer`` is a definition's path; by default ``byte_bpe_50k.json`` in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(load_table(spark, data_dir, "documents"), path).drop("ids")
+    return packing.pack(pieces)
