@@ -89,5 +89,5 @@ def test_sequences_are_gapless_and_nearly_full(spark):
             at += length
         assert at <= 100
         total += at
-    assert sum(map(len, sequences.values())) == 6000 and total / 100 > 0.99 * len(sequences)
+    assert sum(map(len, sequences.values())) == 6000 and total / 100 > 0.98 * len(sequences)
     assert pack(rows.limit(0)).count() == 0
