@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language, mixing, near_duplicates, packing, personal_data, quality_rules, sharding, site_quality, toxicity
+from tillroll.llm import collocations, decontamination, language, mixing, near_duplicates, packing, personal_data, quality_rules, sharding, site_quality, toxicity
 from tillroll.llm.shared import held_out
 from tillroll.llm.url_filter import ALLOW, BLOCK, UrlRule, example_urls, judge_urls
 from tillroll.sources.tables import load_table
@@ -138,3 +138,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.token_pieces(load_table(spark, data_dir, "documents"), path).drop("ids")
     return packing.pack(pieces)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(load_table(spark, data_dir, "documents"))
