@@ -76,7 +76,7 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)} | {500: 500, 501: 500}
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (3, 70), (2, 45), (3, 100)])
 def test_near_copies_equal_all_pairs(spark, width, percent):
     rng, texts = random.Random(1), []
     for size in [*range(1, 40), 60, 90, 150, 400, 1500]:
@@ -133,6 +133,21 @@ def test_mix_meets_its_targets(spark):
     assert mixed.select(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] == sum(taken.values())
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": 10, "b": 100, "c": 130, "d": 90, "e": 4000, "f": 2500}
+    docs = table(spark, [" ".join(f"{s}{i}" for i in range(n)) for s, n in sizes.items()], lambda i: "abcdef"[i])
+    setting, results = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+    for partitions in ("3", "8"):
+        spark.conf.set(setting, partitions)
+        results.append(sorted(map(tuple, mixing.mix(docs)[0].collect())))
+    spark.conf.set(setting, before)
+    assert results[0] == results[1]
+    for _, size, _, target, taken in results[0]:
+        # Within half a block, a sixteenth of a small source.
+        assert abs(taken - target) <= max(min(size / 16, 128) / 2 + 4, 1), (size, target, taken)
+
+
 def test_mixed_texts_are_passages_of_their_documents(spark):
     texts = [" ".join(f"{i}.{j}" for j in range(700)) for i in range(40)]
     docs = table(spark, texts, lambda i: "abc"[i % 3])

@@ -12,7 +12,7 @@ task can hold. The few that pass it by chance are counted like all others, and g
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import mix
-from tillroll.llm.shared import saved, with_package
+from tillroll.llm.shared import bitmap, saved, with_package
 from tillroll.session import fresh_dir
 
 # A-Z lower-cased, tab as space, and one mark for all that ends a piece of text.
 _END = ord(".")
 _PLAIN = bytes(_END if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Text that one row of a relation covers, unless a single document is longer.
-CHUNK_BYTES = 8_000_000
-BITS = 1 << 27
+CHUNK_BYTES = 3_000_000
 
 # Places are stored as steps from the one before, items as numbers of entries in the row's own list.
 FIRST = "lang string, steps array<int>, items array<int>, words array<string>, counts array<long>"
@@ -130,22 +129,6 @@ def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
     return saved(found.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
-def bitmap(keys: DataFrame, column: str, bits: int = BITS) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for 64-bit numbers that all ``keys`` pass, and few others; it takes ``bits`` bits at most."""
-    place = F.col(column).bitwiseAND(F.lit(bits - 1))
-    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
-    found = keys.groupBy(F.shiftright(place, 6).cast("int").alias("block")).agg(F.bit_or(bit).alias("set")).toArrow()
-    blocks = np.zeros(bits // 64, np.uint64)
-    blocks[found["block"].to_numpy()] = found["set"].to_numpy().view(np.uint64)
-    shared = keys.sparkSession.sparkContext.broadcast(blocks)
-
-    def has(numbers: np.ndarray) -> np.ndarray:
-        at = numbers & np.uint64(bits - 1)
-        return (shared.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) > 0
-
-    return has
-
-
 def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """Where the ``frequent`` phrases, one word longer than in ``relation``, occur."""
     has = bitmap(frequent, "id")

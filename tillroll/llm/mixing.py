@@ -1,6 +1,6 @@
 """Mixing sources to target weights by drawing fixed-length blocks of words.
 
-The documents of a source are laid end to end and cut into blocks of equal length. Each
+The documents of a source are laid end to end and cut into blocks of one length. Each
 output shard has a number of slots; a multinomial draw says how many of them go to each
 source. The n-th slot of a source takes the block that a pseudorandom permutation of the
 source's blocks puts in n-th place, and once all are used up the next permutation starts.
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.shared import running_start, saved, with_package, words
 
 MOST_REPEATS = 3
+# A source too small for this many blocks gets shorter ones, so that it can meet its target.
+LEAST_BLOCKS = 16
+# Slots that one task gives their blocks.
+RUN = 50_000
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3)) -> dict[str | None, float]:
@@ -117,8 +121,12 @@ def mix(
     sizes = {r["source"]: r["total"] for r in sized.groupBy("source").agg(F.sum("size").alias("total")).collect()}
     targets = source_targets(sizes)
     names = list(targets)
-    blocks = np.array([-(-sizes[s] // block_words) for s in names], np.int64)
-    slots = np.minimum(np.round([targets[s] / block_words for s in names]).astype(np.int64), MOST_REPEATS * blocks)
+    # No block is longer than ``block_words``, and the last one hardly shorter than the others.
+    sums = np.array([sizes[s] for s in names], np.int64)
+    lengths = -(-sums // np.maximum(np.maximum(-(-sums // block_words), np.minimum(sums, LEAST_BLOCKS)), 1))
+    blocks = -(-sums // np.maximum(lengths, 1))
+    # The last block may be shorter, so a block holds its share of the source on average.
+    slots = np.array([round(targets[s] * n / max(sizes[s], 1)) for s, n in zip(names, blocks, strict=True)], np.int64)
     # A source whose target is under half a block still gives one, if it has any words.
     slots = np.where((slots == 0) & (blocks > 0), 1, slots)
     counts = draw_counts(slots, shards, seed)
@@ -130,8 +138,8 @@ def mix(
         if counts[shard, s]
     ]
     per_source = spark.createDataFrame(
-        [(n, i, int(sizes[n]), float(targets[n])) for i, n in enumerate(names)],
-        "name string, source_no int, source_size long, target double",
+        [(n, i, int(sizes[n]), float(targets[n]), int(lengths[i])) for i, n in enumerate(names)],
+        "name string, source_no int, source_size long, target double, block_words long",
     )
     drawn = spark.createDataFrame(plan, "source_no int, shard int, first long, last long, blocks long")
 
@@ -143,12 +151,11 @@ def mix(
             yield pd.DataFrame({"source_no": b["source_no"], "shard": b["shard"], "turn": turn, "block": at})
 
     # Slots are dealt out in runs, so that one large shard is not one task's work.
-    run = 50_000
     taken = (
         with_package(drawn)
-        .select("*", F.explode(F.expr(f"sequence(first, last - 1, {run}L)")).alias("begin"))
-        .repartition(F.col("source_no"), F.col("begin"))
-        .select("source_no", "shard", "blocks", F.explode(F.expr(f"sequence(begin, least(begin + {run}, last) - 1)")).alias("slot"))
+        .select("*", F.explode(F.expr(f"sequence(first, last - 1, {RUN}L)")).alias("begin"))
+        .repartition(int(slots.sum()) // RUN + 1, "source_no", "shard", "begin")
+        .select("source_no", "shard", "blocks", F.explode(F.expr(f"sequence(begin, least(begin + {RUN}, last) - 1)")).alias("slot"))
         .mapInPandas(places, "source_no int, shard int, turn long, block long")
     )
     known = sized.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
@@ -159,7 +166,8 @@ def mix(
             "block",
             F.explode(
                 F.sequence(
-                    F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
+                    F.floor(F.col("start") / F.col("block_words")),
+                    F.floor((F.col("start") + F.col("size") - 1) / F.col("block_words")),
                 )
             ),
         )
@@ -170,8 +178,8 @@ def mix(
             "doc",
             "turn",
             "shard",
-            F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("from_word"),
-            F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("to_word"),
+            F.greatest(F.col("block") * F.col("block_words") - F.col("start"), F.lit(0)).alias("from_word"),
+            F.least((F.col("block") + 1) * F.col("block_words") - F.col("start"), F.col("size")).alias("to_word"),
         )
     )
     sums = pieces.groupBy(F.col("doc").alias("of")).agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))

@@ -23,17 +23,20 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import mix, slices, utf8, word_hashes
 from tillroll.llm.components import connected_components
-from tillroll.llm.shared import saved, with_package
+from tillroll.llm.shared import bitmap, saved, with_package
 
 # A part's posting is shuffled, sorted and perhaps verified; a subset's is only counted.
 SCAN_COST = 8
 # Most shingles that one side of a comparison holds in memory, unless one set has more.
 BLOCK_SHINGLES = 1_000_000
+# Most sets whose copies are so many that their group goes to every task.
+HOT_SETS = 10_000
 
 _ONE, _TWO, _THREE = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -92,9 +95,17 @@ def subset_count(size: int, percent: int) -> int | None:
 
 
 def boundary(percent: int) -> int:
-    """The smallest set size for which inverted lists cost less than subsets."""
+    """The smallest set size for which inverted lists cost less than subsets.
+
+    The largest partner of every smaller set must be able to list its subsets too. Beyond
+    some size all thresholds take the lists, even one that only links equal sets.
+    """
     size = 1
-    while (subsets := subset_count(size, percent)) and subsets <= SCAN_COST * (most_missing(size, percent) + 1):
+    while (
+        size < 64
+        and subset_count(size * 100 // percent, percent)
+        and subset_count(size, percent) <= SCAN_COST * (most_missing(size, percent) + 1)
+    ):
         size += 1
     return size
 
@@ -142,7 +153,7 @@ def part_keys(sets: np.ndarray, sizes: np.ndarray, percent: int, least: int) ->
     return np.concatenate(keys), np.concatenate(owners)
 
 
-SIGNATURES = "doc long, n long, print long, parts array<long>, subsets array<struct<key:long,out:int>>"
+SIGNATURES = "row long, doc long, n long, print long, parts array<long>, subsets array<struct<key:long,out:int>>"
 
 
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -151,7 +162,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            body, bounds = utf8(batch.column(1))
+            body, bounds = utf8(batch.column(2))
             for a, b in slices(bounds):
                 sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
                 ends = np.cumsum(sizes)
@@ -169,12 +180,13 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a),
+                        batch.column(1).slice(a, b - a),
                         pa.array(sizes),
                         pa.array(prints, pa.int64()),
                         parts,
                         pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("out", pa.int32())]))),
                     ],
-                    ["doc", "n", "print", "parts", "subsets"],
+                    ["row", "doc", "n", "print", "parts", "subsets"],
                 )
 
     return with_package(docs).mapInArrow(sign, SIGNATURES)
@@ -245,6 +257,25 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     return with_package(dealt).mapInArrow(compare, "a long, b long")
 
 
+def shared_postings(sets: DataFrame, lists: DataFrame) -> DataFrame:
+    """The postings (``key`` and ``print``) of ``sets`` whose key is in ``lists``, and few others.
+
+    Nearly all keys belong to one set alone. A bitmap keeps those out before any is shuffled.
+    """
+    has = bitmap(lists, "of")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(1)
+            keys, owner = parts.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(parts)
+            kept = pa.array(has(keys))
+            yield pa.RecordBatch.from_arrays(
+                [parts.flatten().filter(kept), batch.column(0).take(owner.filter(kept))], ["key", "print"]
+            )
+
+    return with_package(sets.select("print", "parts")).mapInArrow(select, "key long, print long")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
@@ -254,14 +285,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``component_id``, the smallest key that it reaches over links, its own included.
 
     A null text, or one without words, has an empty set and links with nothing. A text of
-    fewer than ``width`` words is one shingle. Repeated rows are in one group. A row with a
-    null key links nothing; it gets the group of a row with an equal set, or else null. Other
-    columns of ``docs`` are left out, whatever their names.
+    fewer than ``width`` words is one shingle. Repeated rows are in one group. Rows that share a
+    key are judged each by its own text. A row with a null key links nothing; it gets the
+    group of a row with an equal set, or else null. Other columns of ``docs`` are left out,
+    whatever their names.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    rows = rows.select(F.xxhash64("doc", "text").alias("row"), "doc", "text")
     signed = saved(signatures(rows, width, percent))
     keyed = signed.where("print is not null and doc is not null")
-    sets = saved(keyed.groupBy("print").agg(F.min("doc").alias("doc"), F.first("n").alias("n")))
+    sets = saved(
+        keyed.groupBy("print").agg(
+            F.min("doc").alias("doc"), F.first("n").alias("n"), F.min("row").alias("row"), F.count("*").alias("copies")
+        )
+    )
 
     # Small sets: who shares a subset with the set that adds least to it, and fits, links.
     subsets = (
@@ -281,23 +318,42 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Large sets: whoever is in an inverted list with others is a candidate.
     postings = keyed.select("print", F.explode("parts").alias("key"))
-    lists = postings.groupBy(F.col("key").alias("of")).agg(F.min("print").alias("low"), F.max("print").alias("high"))
+    lists = saved(
+        postings.groupBy(F.col("key").alias("of")).agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
+    )
     candidates = (
-        postings.join(lists.where("low < high"), F.col("key") == F.col("of"))
+        shared_postings(keyed, lists)
+        .join(lists, F.col("key") == F.col("of"))
         .where("print != low")
         .select(F.col("print").alias("a"), F.col("low").alias("b"))
     )
     groups = connected_components(candidates)
-    members = groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("doc").alias("of"))
-    texts = rows.join(members, F.col("doc") == F.col("of")).dropDuplicates(["doc"]).select("group", "print", "n", "text")
+    members = groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
+    texts = rows.join(members, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("group", "print", "n", "text")
     links = small.union(verified_links(texts, width, percent))
 
     roots = connected_components(links).join(sets, F.col("node") == F.col("print")).select("root", "print", "doc")
     lowest = roots.groupBy(F.col("root").alias("of")).agg(F.min("doc").alias("lowest"))
     linked = roots.join(lowest, F.col("root") == F.col("of")).select(F.col("print").alias("linked"), "lowest")
     whole = sets.join(linked, F.col("print") == F.col("linked"), "left").select(
-        F.col("print").alias("of"), F.coalesce("lowest", "doc").alias("component_id")
+        F.col("print").alias("of"), F.coalesce("lowest", "doc").alias("component_id"), "copies"
     )
-    return signed.select("doc", "n", "print").join(whole, F.col("print") == F.col("of"), "left").select(
+    return with_groups(signed.select("doc", "n", "print"), saved(whole)).select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id")
     )
+
+
+def with_groups(signed: DataFrame, whole: DataFrame) -> DataFrame:
+    """``signed`` with the ``component_id`` of each row's set.
+
+    A set of very many copies would send them all to one task. No more than ``HOT_SETS`` sets can
+    have over that share of all rows, so these go to every task instead, and their rows
+    are spread over the join that the others need.
+    """
+    total = whole.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    hot = whole.where(F.col("copies") * HOT_SETS > F.lit(total)).where("copies > 1").select(F.col("of").alias("hot"), F.col("component_id").alias("hot_id"))
+    found = signed.withColumn("spread", F.monotonically_increasing_id()).join(F.broadcast(hot), F.col("print") == F.col("hot"), "left")
+    found = found.withColumn("seek", F.when(F.col("hot").isNull() & F.col("print").isNotNull(), F.col("print")).otherwise(F.col("spread")))
+    return found.join(whole, F.col("seek") == F.col("of"), "left").withColumn(
+        "component_id", F.when(F.col("seek") == F.col("print"), F.col("component_id")).otherwise(F.col("hot_id"))
+    )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from tillroll.session import checkpoint_root
 # ASCII space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Size of a bitmap of keys: 16 MB.
+BITS = 1 << 27
+# Parts in which the rows of a group are put in order.
+CHUNKS = 1024
+
 
 def saved(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and written to the shared checkpoint folder.
@@ -82,10 +89,9 @@ def running_start(rows: DataFrame, group: list[str], key: str, size: Column, sta
     by a hash of ``key``; rows are summed within their chunk and shifted by the totals
     of the chunks before it, so that no task holds a whole group. ``rows`` is read
     twice, the first time only for the columns that ``size``, ``group`` and ``key`` need.
+    Rows with equal keys are in one chunk. The order is the same whatever Spark's settings.
     """
-    spark = rows.sparkSession
-    chunks = 16 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    with_chunk = rows.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
+    with_chunk = rows.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(CHUNKS)).cast("int"))
     totals = with_chunk.groupBy(*group, "_chunk").agg(F.sum(size).alias("_total"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     shifts = totals.select(
@@ -103,3 +109,19 @@ def running_start(rows: DataFrame, group: list[str], key: str, size: Column, sta
         .withColumn(start, (F.col("_within") + F.col("_shift")).cast("long"))
         .drop("_chunk", "_of", "_shift", "_within", *[f"_{g}" for g in group])
     )
+
+
+def bitmap(keys: DataFrame, column: str, bits: int = BITS) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for 64-bit numbers that all ``keys`` pass, and few others; it takes ``bits`` bits at most."""
+    place = F.col(column).bitwiseAND(F.lit(bits - 1))
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+    found = keys.groupBy(F.shiftright(place, 6).cast("int").alias("block")).agg(F.bit_or(bit).alias("set")).toArrow()
+    blocks = np.zeros(bits // 64, np.uint64)
+    blocks[found["block"].to_numpy()] = found["set"].to_numpy().view(np.uint64)
+    shared = keys.sparkSession.sparkContext.broadcast(blocks)
+
+    def has(numbers: np.ndarray) -> np.ndarray:
+        at = numbers & np.uint64(bits - 1)
+        return (shared.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+
+    return has
