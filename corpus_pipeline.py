@@ -14,6 +14,16 @@ from tillroll.llm import decontamination, mixing, near_duplicates, quality_rules
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import load_table
 
+ROW = "row_key"
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that follows from id and text, as ids may be missing or shared.
+
+    Only rows that are equal in both have the same one.
+    """
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules in force."""
@@ -21,25 +31,28 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies.
+    """One document of each group of near copies, and every other one once.
 
     Texts are near copies if they share four fifths of their five-word passages, so that a
-    copy with a passage added still counts as one.
+    copy with a passage added still counts as one. Texts without words are no copies.
     """
-    groups = near_duplicates.similar_documents(docs, width=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    rows = with_row_key(docs)
+    groups = near_duplicates.similar_documents(rows, key=ROW, width=5, percent=80)
+    copies = groups.where(F.col(ROW) != F.col("component_id")).select(ROW)
+    return rows.join(copies, ROW, "left_anti").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is text of the benchmark."""
-    found = decontamination.find_benchmark(docs, load_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where(decontamination.contaminated()).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    found = decontamination.find_benchmark(rows, load_table(spark, data_dir, "benchmark"), key=ROW)
+    return rows.join(found.where(decontamination.contaminated()).select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The passages that the mix takes of each document; what it takes twice is there twice."""
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    mixed = mixing.mixed_documents(with_row_key(docs), key=ROW)
+    return mixed.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
