@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,32 +73,38 @@ def one(values, kind: pa.DataType) -> pa.Array:
 def word_relation(docs: DataFrame) -> DataFrame:
     """Where every word of ``docs`` (``lang`` and ``text``) occurs, some megabytes of text in a row."""
 
-    def occurrences(lang: str, texts: list[bytes]) -> pa.RecordBatch:
-        tokens = b" . ".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
-        coded = pa.array([*tokens, b"."], pa.binary()).dictionary_encode()
-        end, of = coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py(), coded.indices.to_numpy()
+    def chunk(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+        line = b" . ".join([*texts, b""]).translate(_PLAIN).replace(b".", b" . ").strip()
+        coded = pc.ascii_split_whitespace(pa.array([line], pa.binary()).cast(pa.string())).values.dictionary_encode()
+        end, of = coded.dictionary.index(".").as_py(), coded.indices.to_numpy()
         places = np.flatnonzero(of != end)
         distinct, items, counts = numbered(of[places])
-        words = coded.dictionary.take(pa.array(distinct)).cast(pa.string())
+        words = coded.dictionary.take(pa.array(distinct))
         columns = [one(np.diff(places, prepend=0), pa.int32()), one(items, pa.int32()), one(words, pa.string()), one(counts, pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array([lang]), *columns], ["lang", "steps", "items", "words", "counts"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
         size: dict[str, int] = {}
-        for batch in batches:
+        # In small parts, so that few texts are in memory twice.
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 waiting.setdefault(lang, []).append(text)
                 size[lang] = size.get(lang, 0) + len(text)
                 if size[lang] > CHUNK_BYTES:
-                    yield occurrences(lang, waiting.pop(lang))
+                    yield chunk(lang, waiting.pop(lang))
                     size[lang] = 0
         for lang, texts in waiting.items():
-            yield occurrences(lang, texts)
+            yield chunk(lang, texts)
 
     return with_package(docs.where("text != ''").select("lang", "text")).mapInArrow(search, FIRST)
 
 
+def occurrences(relation: DataFrame) -> DataFrame:
+    """The columns of a relation that a join with itself reads."""
+    return relation.select("lang", "steps", "items", "words" if "words" in relation.columns else "ids")
+
+
 def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Each row of a relation joined with itself, every place with the next one.
 
@@ -125,7 +132,7 @@ def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
         for _, _, lefts, rights, _, counts in pairs(batches):
             yield pa.RecordBatch.from_arrays([pa.array(phrase_ids(lefts, rights).view(np.int64)), pa.array(counts, pa.int64())], ["id", "n"])
 
-    found = with_package(relation).mapInArrow(count, "id long, n long")
+    found = with_package(occurrences(relation)).mapInArrow(count, "id long, n long")
     return saved(found.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
@@ -142,7 +149,7 @@ def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
             columns += [one(part[kept].view(np.int64), pa.int64()) for part in (ids, lefts, rights)]
             yield pa.RecordBatch.from_arrays([pa.array([lang]), *columns], ["lang", "steps", "items", "ids", "lefts", "rights"])
 
-    return with_package(relation).mapInArrow(join, LONGER)
+    return with_package(occurrences(relation)).mapInArrow(join, LONGER)
 
 
 def spelled(relation: DataFrame, frequent: DataFrame, shorter: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import mix, slices, utf8, word_hashes
 from tillroll.llm.components import connected_components
-from tillroll.llm.shared import bitmap, saved, with_package
+from tillroll.llm.shared import bitmap, passing, saved, with_package
 
 # A part's posting is shuffled, sorted and perhaps verified; a subset's is only counted.
 SCAN_COST = 8
@@ -257,21 +257,21 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     return with_package(dealt).mapInArrow(compare, "a long, b long")
 
 
-def shared_postings(sets: DataFrame, lists: DataFrame) -> DataFrame:
-    """The postings (``key`` and ``print``) of ``sets`` whose key is in ``lists``, and few others.
+def shared_postings(sets: DataFrame) -> DataFrame:
+    """``key`` and ``print`` of the postings of ``sets`` whose key several sets have, and few others.
 
-    Nearly all keys belong to one set alone. A bitmap keeps those out before any is shuffled.
+    Nearly all keys belong to one set alone. They are counted first, without the sets, and a
+    bitmap of the others then picks the postings that are worth a shuffle.
     """
-    has = bitmap(lists, "of")
+    counts = sets.select(F.explode("parts").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    has = bitmap(saved(counts.where("n > 1").select("key")), "key")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.column(1)
-            keys, owner = parts.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(parts)
-            kept = pa.array(has(keys))
-            yield pa.RecordBatch.from_arrays(
-                [parts.flatten().filter(kept), batch.column(0).take(owner.filter(kept))], ["key", "print"]
-            )
+            keys = batch["parts"].flatten()
+            kept = pa.array(has(keys.to_numpy().view(np.uint64)))
+            owners = pc.list_parent_indices(batch["parts"]).filter(kept)
+            yield pa.RecordBatch.from_arrays([keys.filter(kept), batch["print"].take(owners)], ["key", "print"])
 
     return with_package(sets.select("print", "parts")).mapInArrow(select, "key long, print long")
 
@@ -317,19 +317,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
     # Large sets: whoever is in an inverted list with others is a candidate.
-    postings = keyed.select("print", F.explode("parts").alias("key"))
-    lists = saved(
-        postings.groupBy(F.col("key").alias("of")).agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
-    )
+    postings = saved(shared_postings(passing(keyed.select("row", "print", "parts"), "row", bitmap(sets, "row"))))
+    lists = postings.groupBy(F.col("key").alias("of")).agg(F.min("print").alias("low"), F.max("print").alias("high"))
     candidates = (
-        shared_postings(keyed, lists)
-        .join(lists, F.col("key") == F.col("of"))
+        postings.join(lists.where("low < high"), F.col("key") == F.col("of"))
         .where("print != low")
         .select(F.col("print").alias("a"), F.col("low").alias("b"))
     )
     groups = connected_components(candidates)
-    members = groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
-    texts = rows.join(members, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("group", "print", "n", "text")
+    members = saved(
+        groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
+    )
+    texts = passing(rows, "row", bitmap(members, "of")).join(members, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("group", "print", "n", "text")
     links = small.union(verified_links(texts, width, percent))
 
     roots = connected_components(links).join(sets, F.col("node") == F.col("print")).select("root", "print", "doc")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,3 +126,17 @@ def bitmap(keys: DataFrame, column: str, bits: int = BITS) -> Callable[[np.ndarr
         return (shared.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) > 0
 
     return has
+
+
+def passing(rows: DataFrame, column: str, test: Callable[[np.ndarray], np.ndarray], inside: bool = True) -> DataFrame:
+    """The ``rows`` whose 64-bit number in ``column`` passes the test of a bitmap, or all others.
+
+    Put before a join, it keeps rows without a partner out of the shuffle.
+    """
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch[column].to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(test(numbers) == inside))
+
+    return with_package(rows).mapInArrow(select, rows.schema)
