@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
+from tillroll.llm.shared import bitmap, passing, saved
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import load_table
 
@@ -38,8 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     rows = with_row_key(docs)
     groups = near_duplicates.similar_documents(rows, key=ROW, width=5, percent=80)
-    copies = groups.where(F.col(ROW) != F.col("component_id")).select(ROW)
-    return rows.join(copies, ROW, "left_anti").dropDuplicates([ROW]).select(*docs.columns)
+    found = saved(groups.groupBy(ROW).agg(F.first("component_id").alias("group"), F.count("*").alias("times")))
+    copies = found.where(F.col(ROW) != F.col("group"))
+    # Only rows that may be copies or repeated have to meet the others.
+    test = bitmap(found.where((F.col(ROW) != F.col("group")) | (F.col("times") > 1)), ROW)
+    checked = passing(rows, ROW, test).join(copies.select(ROW), ROW, "left_anti").dropDuplicates([ROW])
+    return passing(rows, ROW, test, inside=False).unionByName(checked).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
