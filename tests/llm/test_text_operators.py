@@ -77,7 +77,11 @@ def test_components_of_chains_and_stars(spark):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (3, 70), (2, 45), (3, 100)])
-def test_near_copies_equal_all_pairs(spark, width, percent):
+def test_near_copies_equal_all_pairs(spark, monkeypatch, width, percent):
+    if width == 5:
+        # Groups of many blocks, with a single set that all are compared with.
+        monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 2)
+        monkeypatch.setattr(near_duplicates, "HUBS", 1)
     rng, texts = random.Random(1), []
     for size in [*range(1, 40), 60, 90, 150, 400, 1500]:
         base = sentence(rng, size).split()

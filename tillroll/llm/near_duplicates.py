@@ -24,7 +24,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import mix, slices, utf8, word_hashes
@@ -35,6 +35,9 @@ from tillroll.llm.shared import bitmap, passing, saved, with_package
 SCAN_COST = 8
 # Most shingles that one side of a comparison holds in memory, unless one set has more.
 BLOCK_SHINGLES = 1_000_000
+# Most sets in one block, and sets that all blocks of a group are compared with at first.
+BLOCK_SETS = 2000
+HUBS = 16
 # Most sets whose copies are so many that their group goes to every task.
 HOT_SETS = 10_000
 
@@ -219,36 +222,65 @@ def linked_inside(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
-def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
+def with_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with the number of ``blocks`` of their group, and the ``block`` of each."""
+    totals = members.groupBy(F.col("group").alias("of")).agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
+    )
+    dealt = members.join(totals, F.col("group") == F.col("of")).drop("of")
+    return dealt.withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
+
+
+def verified_links(rows: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the sets of each group, from their whole texts: columns ``a`` and ``b``.
 
-    ``members`` has ``group``, ``print``, ``n`` and ``text``. A large group is dealt into
-    blocks, and every two blocks meet in a task of their own.
+    ``members`` has ``group``, ``print``, ``n`` and ``row``, which names a text of ``rows``. A large
+    group is dealt into blocks. First each block is compared in itself and with the group's
+    first sets. Most sets are then in one component, and need not meet again; every other
+    one is compared with all blocks.
     """
-    totals = members.groupBy(F.col("group").alias("of")).agg(
-        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / 2000)).cast("int").alias("blocks")
+    dealt = saved(with_blocks(members))
+    first = Window.partitionBy("group").orderBy("print")
+    hubs = dealt.where("blocks > 1").withColumn("place", F.row_number().over(first)).where(F.col("place") <= HUBS)
+    own = dealt.select("group", "print", "row", F.col("block").alias("task"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("task")
+    near = saved(compared(rows, own.union(hubs.select("group", "print", "row", everywhere)).distinct(), width, percent))
+
+    large = dealt.where("blocks > 1")
+    roots = connected_components(near).select(F.col("node").alias("of"), "root")
+    known = saved(large.join(roots, F.col("print") == F.col("of"), "left").withColumn("root", F.coalesce("root", "print")).drop("of"))
+    sizes = known.groupBy("group", "root").agg(F.count("*").alias("size"))
+    main = sizes.groupBy(F.col("group").alias("of")).agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("parts"))
+    left = known.join(main.where("parts > 1"), F.col("group") == F.col("of")).withColumn("inside", F.col("root") == F.col("most.root"))
+    # Each block of the main component meets all other sets, which also meet each other there.
+    again = left.where("inside").select("group", "print", "row", F.col("block").alias("task")).union(
+        left.where("not inside").select("group", "print", "row", everywhere)
     )
-    block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
+    return near.union(compared(rows, again, width, percent))
+
+
+def compared(rows: DataFrame, tasks: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the sets that share a ``task`` of their ``group``."""
+    tasks = saved(tasks.withColumnRenamed("row", "of"))
+    texts = passing(rows, "row", bitmap(tasks, "of")).dropDuplicates(["row"])
     dealt = (
-        members.join(totals, F.col("group") == F.col("of"))
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "print", "text")
-        .repartition("group", "x", "y")
-        .sortWithinPartitions("group", "x", "y")
+        texts.join(tasks, F.col("row") == F.col("of"))
+        .select("group", "task", "print", "text")
+        .repartition("group", "task")
+        .sortWithinPartitions("group", "task")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                body, bounds = utf8(batch.column(4))
-                tasks = list(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True))
+                body, bounds = utf8(batch.column(3))
+                tasks = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
                 for a, b in slices(bounds):
                     sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
                     yield from zip(tasks[a:b], np.split(sets, np.cumsum(sizes)[:-1]), strict=True)
 
-        for _, task in groupby(rows(), key=lambda r: r[0][:3]):
-            prints, sets = zip(*((r[0][3], r[1]) for r in task), strict=True)
+        for _, task in groupby(rows(), key=lambda r: r[0][:2]):
+            prints, sets = zip(*((r[0][2], r[1]) for r in task), strict=True)
             root = linked_inside(list(sets), percent)
             found = np.flatnonzero(root != np.arange(len(root)))
             prints = np.array(prints, np.int64)
@@ -325,11 +357,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select(F.col("print").alias("a"), F.col("low").alias("b"))
     )
     groups = connected_components(candidates)
-    members = saved(
-        groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
-    )
-    texts = passing(rows, "row", bitmap(members, "of")).join(members, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("group", "print", "n", "text")
-    links = small.union(verified_links(texts, width, percent))
+    members = groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", "row")
+    links = small.union(verified_links(rows.select("row", "text"), members, width, percent))
 
     roots = connected_components(links).join(sets, F.col("node") == F.col("print")).select("root", "print", "doc")
     lowest = roots.groupBy(F.col("root").alias("of")).agg(F.min("doc").alias("lowest"))
