@@ -15,9 +15,10 @@ Every micro-batch (``foreachBatch``, one folder per batch, replay-safe):
 
 When the input ends (a finite replay), :func:`close` publishes the windows still
 open. The published table holds, for every window, the rows of the batch that
-published it last, so a window never appears twice. Restarting from the
-checkpoint resumes after the last committed batch; a replayed batch finds its
-folders committed and writes nothing again.
+published it last, so a window never appears twice. The progress row is written
+last: a step stopped before it does not count, and the next one replaces what it
+left. Restarting from the checkpoint resumes after the last recorded batch; a
+replayed batch that was recorded writes nothing again.
 """
 
 from __future__ import annotations
@@ -191,20 +192,20 @@ class WindowedTotals:
         windows = windows.distinct()
         tag = F.lit(version).cast("long").alias("published_version")
         windows_path = self._version_path(self.windows, version)
+        # A version without a progress row does not count yet, so whatever a stopped attempt
+        # left of it is replaced: that attempt may have published fewer windows.
         # One row per window published in this step: a single small file.
-        write_once(windows.select("window_start", tag).coalesce(1), windows_path)
+        windows.select("window_start", tag).coalesce(1).write.mode("overwrite").parquet(windows_path)
         chosen = self.spark.read.parquet(windows_path).select("window_start")
         totals = (
             partials.join(chosen, "window_start", "left_semi")
             .groupBy("window_start", "window_end", self.key)
             .agg(self.combine(F.col("total")).alias("total"))
         )
-        board_path = self._version_path(self.board, version)
-        if not path_exists(self.spark, f"{board_path}/_SUCCESS"):
-            # At most ``rows_per_window`` rows per published window.
-            expected_rows = chosen.count() * self.rows_per_window()
-            rows = self.present(totals).select(*self.output_columns(), tag)
-            write_once(sized(rows, expected_rows), board_path)
+        # At most ``rows_per_window`` rows per published window.
+        expected_rows = chosen.count() * self.rows_per_window()
+        rows = self.present(totals).select(*self.output_columns(), tag)
+        sized(rows, expected_rows).write.mode("overwrite").parquet(self._version_path(self.board, version))
 
     def _record(self, version: int, max_received_us: int | None, frontier_us: int | None) -> None:
         row = self.spark.createDataFrame(
