@@ -7,10 +7,10 @@ boundary lies, by the cost of both:
 * A small set lists its subsets of every size that an overlap with a partner can have.
   Sets that share such a subset link without looking at the sets again, if what they have
   besides it is little enough.
-* A large set is cut into parts, by shingle hash, of which there is one more than the
-  number of shingles in which two linked sets can differ. Linked sets then agree on a
-  whole part. An inverted list for each part gives the candidates, and their whole sets
-  are compared.
+* A large set lists one shingle more than it can lack in common with a partner, the first
+  ones in an order that is the same for all sets. Linked sets then list a shingle that both
+  have. Passages that many documents share come last in that order, so that they bring few
+  documents together. The inverted lists give the candidates, and whole sets are compared.
 
 Documents with equal sets are one set from the start, and groups are linked through one
 member each, so that a group of any number of copies costs as much as its size.
@@ -18,7 +18,8 @@ member each, so that a group of any number of copies costs as much as its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -31,8 +32,10 @@ from tillroll.llm.byte_words import mix, slices, utf8, word_hashes
 from tillroll.llm.components import connected_components
 from tillroll.llm.shared import bitmap, passing, saved, with_package
 
-# A part's posting is shuffled, sorted and perhaps verified; a subset's is only counted.
+# A listed shingle is shuffled, sorted and perhaps verified; a subset is only counted.
 SCAN_COST = 8
+# Shingles among which a task looks for those that several texts have.
+CHUNK_SHINGLES = 4_000_000
 # Most shingles that one side of a comparison holds in memory, unless one set has more.
 BLOCK_SHINGLES = 1_000_000
 # Most sets whose copies are so many that their group goes to every task.
@@ -66,9 +69,9 @@ def shingle_sets(body: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.n
     return np.concatenate([*sets, hashes[:0]]), np.array([len(s) for s in sets], np.int64)
 
 
-def most_missing(size: int, percent: int) -> int:
-    """Most shingles in which a set of ``size`` and a larger one can differ and still link."""
-    return size * (100 - percent) // percent
+def most_left_out(size: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """Most shingles of a set of ``size`` that a linked set can lack."""
+    return size * (100 - percent) // 100
 
 
 def subset_keys(own: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -76,7 +79,7 @@ def subset_keys(own: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     n = len(own)
     salted = mix(own + _THREE)
     total = salted.sum()
-    for out in range(n * (100 - percent) // 100 + 1):
+    for out in range(most_left_out(n, percent) + 1):
         kept = np.array([total])
         if out == 1:
             kept = total - salted
@@ -90,7 +93,7 @@ def subset_keys(own: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
 
 def subset_count(size: int, percent: int) -> int | None:
     """Number of subsets that a set of ``size`` lists; None beyond two shingles left out."""
-    out = size * (100 - percent) // 100
+    out = most_left_out(size, percent)
     return None if out > 2 else 1 + (out > 0) * size + (out > 1) * size * (size - 1) // 2
 
 
@@ -104,61 +107,65 @@ def boundary(percent: int) -> int:
     while (
         size < 64
         and subset_count(size * 100 // percent, percent)
-        and subset_count(size, percent) <= SCAN_COST * (most_missing(size, percent) + 1)
+        and subset_count(size, percent) <= SCAN_COST * (most_left_out(size, percent) + 1)
     ):
         size += 1
     return size
 
 
-def bands(percent: int, least: int, most: int) -> np.ndarray:
-    """Upper ends of bands of set sizes such that partners are in one band or the next."""
-    ends = [least * 3 // 2]
-    while ends[-1] < most:
-        ends.append(max(ends[-1] * 3 // 2, ends[-1] * 100 // percent + 1))
-    return np.array(ends)
+def common_shingles(docs: DataFrame, width: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for shingles that many texts share.
 
+    What recurs among the texts that a task reads at once counts as common. The answer
+    decides only which shingles a set lists, never which sets link.
+    """
+
+    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+
+        def found() -> pa.RecordBatch:
+            shingles, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(shingles[times > 1].view(np.int64))], ["shingle"])
+
+        for batch in batches:
+            body, bounds = utf8(batch.column(0))
+            for a, b in slices(bounds):
+                held.append(shingle_sets(body, bounds[a : b + 1], width)[0])
+                n += len(held[-1])
+                if n >= CHUNK_SHINGLES:
+                    yield found()
+                    held, n = [], 0
+        yield found()
 
-def part_keys(sets: np.ndarray, sizes: np.ndarray, percent: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of every set of ``least`` shingles or more, and the set's number.
+    return bitmap(with_package(docs.select("text")).mapInArrow(recurring, "shingle long"), "shingle")
 
-    If two sets can differ in d shingles, they differ in d parts at most. Each set lists
-    its first d + 1 parts that aren't empty, in one fixed order. Of the sets' lists, the
-    one that ends first has a part that is equal in both, and so the other has it too.
-    Some parts more than d + 1 make up for those that stay empty.
+
+def listed_shingles(
+    sets: np.ndarray, sizes: np.ndarray, percent: int, least: int, common: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that each set of ``least`` or more lists, and how many these are.
+
+    The order is by whether a shingle is common, then by hash. Of two linked sets, each has
+    all but ``most_left_out`` of its shingles in common with the other. So both list the
+    first one, in that order, that they share.
     """
-    ends = bands(percent, least, int(sizes.max(initial=1)))
-    of, band = np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(ends, sizes)
-    keys, owners = [sets[:0]], [of[:0]]
-    for level in (band, band - 1):
-        # A set is cut like the band below it too, if a smaller partner can lie there.
-        end = ends[np.maximum(level, 0)]
-        wanted = (sizes >= least) & (level >= 0) & (sizes * percent <= end * 100)
-        missing = end * (100 - percent) // percent
-        parts = np.where(wanted, missing + 3 + missing // 16, 0)
-        chosen = wanted[of]
-        mine, who = sets[chosen], of[chosen]
-        if not len(mine):
-            continue
-        first = np.cumsum(parts) - parts
-        slot = first[who] + (mix(mine + _TWO) % parts[who].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(slot, kind="stable")
-        slot = slot[order]
-        begins = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
-        sums, slot, owner = np.add.reduceat(mix(mine[order] ^ _ONE), begins), slot[begins], who[order][begins]
-        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        kept = rank <= missing[owner]
-        tag = level[owner] * 10_000_019 + slot - first[owner]
-        keys.append(mix(sums + mix(tag.astype(np.uint64) + _THREE))[kept])
-        owners.append(owner[kept])
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-SIGNATURES = "row long, doc long, n long, print long, parts array<long>, subsets array<struct<key:long,out:int>>"
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    begins = np.cumsum(sizes) - sizes
+    rare = ~common(sets)
+    before = np.concatenate([[0], np.cumsum(rare)])
+    rares = before[begins + sizes] - before[begins]
+    rank = before[:-1] - before[begins][of]
+    place = np.where(rare, rank, rares[of] + np.arange(len(sets)) - begins[of] - rank)
+    kept = (place <= most_left_out(sizes, percent)[of]) & (sizes >= least)[of]
+    return sets[kept], np.bincount(of[kept], minlength=len(sizes))
+
+
+SIGNATURES = "row long, doc long, n long, print long, listed array<long>, subsets array<struct<key:long,out:int>>"
 
 
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Size, fingerprint, part keys and subset keys of every document's shingle set."""
-    least = boundary(percent)
+    """Size, fingerprint, listed shingles and subset keys of every document's shingle set."""
+    least, common = boundary(percent), common_shingles(docs, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +174,9 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
                 ends = np.cumsum(sizes)
                 prints = [int(mix(sets[e - n : e].sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None for e, n in zip(ends, sizes, strict=True)]
-                keys, owners = part_keys(sets, sizes, percent, least)
-                order = np.argsort(owners, kind="stable")
-                cuts = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
-                parts = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys[order].view(np.int64)))
+                shingles, counts = listed_shingles(sets, sizes, percent, least, common)
+                cuts = np.concatenate([[0], np.cumsum(counts)])
+                listed = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles.view(np.int64)))
                 subsets = [
                     [{"key": k, "out": out} for k, out in subset_keys(sets[e - n : e], percent)]
                     if 0 < n and n * percent <= (least - 1) * 100
@@ -183,10 +189,10 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         batch.column(1).slice(a, b - a),
                         pa.array(sizes),
                         pa.array(prints, pa.int64()),
-                        parts,
+                        listed,
                         pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("out", pa.int32())]))),
                     ],
-                    ["row", "doc", "n", "print", "parts", "subsets"],
+                    ["row", "doc", "n", "print", "listed", "subsets"],
                 )
 
     return with_package(docs).mapInArrow(sign, SIGNATURES)
@@ -258,22 +264,44 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def shared_postings(sets: DataFrame) -> DataFrame:
-    """``key`` and ``print`` of the postings of ``sets`` whose key several sets have, and few others.
+    """``key``, ``print`` and ``n`` of the listed shingles that several sets list, and few others.
 
-    Nearly all keys belong to one set alone. They are counted first, without the sets, and a
+    Nearly all are listed by one set alone. They are counted first, without the sets, and a
     bitmap of the others then picks the postings that are worth a shuffle.
     """
-    counts = sets.select(F.explode("parts").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    counts = sets.select(F.explode("listed").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
     has = bitmap(saved(counts.where("n > 1").select("key")), "key")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["parts"].flatten()
+            keys = batch["listed"].flatten()
             kept = pa.array(has(keys.to_numpy().view(np.uint64)))
-            owners = pc.list_parent_indices(batch["parts"]).filter(kept)
-            yield pa.RecordBatch.from_arrays([keys.filter(kept), batch["print"].take(owners)], ["key", "print"])
+            owners = pc.list_parent_indices(batch["listed"]).filter(kept)
+            yield pa.RecordBatch.from_arrays(
+                [keys.filter(kept), batch["print"].take(owners), batch["n"].take(owners)], ["key", "print", "n"]
+            )
+
+    return with_package(sets.select("print", "n", "listed")).mapInArrow(select, "key long, print long, n long")
 
-    return with_package(sets.select("print", "parts")).mapInArrow(select, "key long, print long")
+
+def candidate_links(postings: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` that join all sets of a list whose sizes allow a link.
+
+    Sizes are dealt into bands, so wide that partners are in one band or in neighbouring
+    ones. Each band meets the next one, and all sets there hang on the one with the smallest print.
+    """
+    # A little wider than the largest ratio of sizes, as logarithms are rounded.
+    width = max(math.log(100 / percent), 0.001) * 1.001
+    band = F.floor(F.log("n") / width)
+    met = postings.select("key", "print", F.explode(F.array(band, band + 1)).alias("band"))
+    lists = met.groupBy(F.col("key").alias("of"), F.col("band").alias("at")).agg(
+        F.min("print").alias("low"), F.max("print").alias("high")
+    )
+    return (
+        met.join(lists.where("low < high"), (F.col("key") == F.col("of")) & (F.col("band") == F.col("at")))
+        .where("print != low")
+        .select(F.col("print").alias("a"), F.col("low").alias("b"))
+    )
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
@@ -317,14 +345,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
     # Large sets: whoever is in an inverted list with others is a candidate.
-    postings = saved(shared_postings(passing(keyed.select("row", "print", "parts"), "row", bitmap(sets, "row"))))
-    lists = postings.groupBy(F.col("key").alias("of")).agg(F.min("print").alias("low"), F.max("print").alias("high"))
-    candidates = (
-        postings.join(lists.where("low < high"), F.col("key") == F.col("of"))
-        .where("print != low")
-        .select(F.col("print").alias("a"), F.col("low").alias("b"))
-    )
-    groups = connected_components(candidates)
+    postings = saved(shared_postings(passing(keyed.select("row", "print", "n", "listed"), "row", bitmap(sets, "row"))))
+    groups = connected_components(candidate_links(postings, percent))
     members = saved(
         groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
     )
