@@ -38,6 +38,8 @@ SCAN_COST = 8
 CHUNK_SHINGLES = 4_000_000
 # Most shingles that one side of a comparison holds in memory, unless one set has more.
 BLOCK_SHINGLES = 1_000_000
+# Most places of sets that go to every task, to save a shuffle of the texts.
+FEW_PLACES = 200_000
 # Most sets whose copies are so many that their group goes to every task.
 HOT_SETS = 10_000
 
@@ -225,21 +227,38 @@ def linked_inside(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
-def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
+def first_in_batch(rows: DataFrame) -> DataFrame:
+    """``rows`` with one of the rows that share a ``row`` key in an Arrow batch."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["row"].to_numpy(), return_index=True)
+            yield batch.take(pa.array(first))
+
+    return rows.mapInArrow(select, rows.schema)
+
+
+def verified_links(rows: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the sets of each group, from their whole texts: columns ``a`` and ``b``.
 
-    ``members`` has ``group``, ``print``, ``n`` and ``text``. A large group is dealt into
-    blocks, and every two blocks meet in a task of their own.
+    ``members`` has ``group``, ``print``, ``n`` and ``of``, the key in ``rows`` of a text with
+    that set. A large group is dealt into blocks, and every two blocks meet in a task of
+    their own. Texts join last, so that they are shuffled as few times as possible.
     """
-    totals = members.groupBy(F.col("group").alias("of")).agg(
+    totals = members.groupBy(F.col("group").alias("whole")).agg(
         F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / 2000)).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(totals, F.col("group") == F.col("of"))
+    places = saved(
+        members.join(totals, F.col("group") == F.col("whole"))
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "print", "text")
+        .select("of", "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "print")
+    )
+    texts = first_in_batch(passing(rows.select("row", "text"), "row", bitmap(members, "of")))
+    dealt = (
+        texts.join(F.broadcast(places) if places.count() <= FEW_PLACES else places, F.col("row") == F.col("of"))
+        .select("group", "x", "y", "print", "text")
         .repartition("group", "x", "y")
         .sortWithinPartitions("group", "x", "y")
     )
@@ -254,10 +273,11 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
                     yield from zip(tasks[a:b], np.split(sets, np.cumsum(sizes)[:-1]), strict=True)
 
         for _, task in groupby(rows(), key=lambda r: r[0][:3]):
-            prints, sets = zip(*((r[0][3], r[1]) for r in task), strict=True)
-            root = linked_inside(list(sets), percent)
+            # A repeated row brings its set again.
+            own = {place[3]: shingles for place, shingles in task}
+            root = linked_inside(list(own.values()), percent)
             found = np.flatnonzero(root != np.arange(len(root)))
-            prints = np.array(prints, np.int64)
+            prints = np.array(list(own), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(prints[found]), pa.array(prints[root[found]])], ["a", "b"])
 
     return with_package(dealt).mapInArrow(compare, "a long, b long")
@@ -345,13 +365,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
     # Large sets: whoever is in an inverted list with others is a candidate.
-    postings = saved(shared_postings(passing(keyed.select("row", "print", "n", "listed"), "row", bitmap(sets, "row"))))
+    # Picking the postings twice takes less than storing them.
+    postings = shared_postings(passing(keyed.select("row", "print", "n", "listed"), "row", bitmap(sets, "row")))
     groups = connected_components(candidate_links(postings, percent))
     members = saved(
         groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
     )
-    texts = passing(rows, "row", bitmap(members, "of")).join(members, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("group", "print", "n", "text")
-    links = small.union(verified_links(texts, width, percent))
+    links = small.union(verified_links(rows, members, width, percent))
 
     roots = connected_components(links).join(sets, F.col("node") == F.col("print")).select("root", "print", "doc")
     lowest = roots.groupBy(F.col("root").alias("of")).agg(F.min("doc").alias("lowest"))
