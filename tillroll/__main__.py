@@ -17,11 +17,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillroll.plans import checks, incremental, ingest, jobs, orders, replay, reports, streams, windows
+from tillroll.plans import books, checks, customers, incremental, ingest, jobs, orders, replay, reports, streams, windows
 from tillroll.session import build_session
 from tillroll.sources import csv
 
-PLAN_MODULES = [reports, ingest, jobs, windows, streams, checks, incremental, orders, replay]
+PLAN_MODULES = [reports, customers, books, ingest, jobs, windows, streams, checks, incremental, orders, replay]
 FILE_JOBS = {"infer_csv_schema": csv.infer_csv_schema}
 
 
