@@ -76,6 +76,16 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)} | {500: 500, 501: 500}
 
 
+def test_texts_that_only_share_passages_are_not_compared(spark):
+    # Each text shares 30 of its 200 words with the next one, which another task reads.
+    words = [f"w{i}" for i in range(170 * 12 + 30)]
+    texts = [(i, " ".join(words[170 * i : 170 * i + 200])) for i in range(12)]
+    rows = spark.createDataFrame(texts, "doc long, text string").repartition(12, "doc").selectExpr("doc as row", "doc", "text")
+    signed = near_duplicates.signatures(rows, 3, 90).collect()
+    assert len(signed) == 12
+    assert not any(r["listed"] for r in signed)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (3, 70), (2, 45), (3, 100)])
 def test_near_copies_equal_all_pairs(spark, width, percent):
     rng, texts = random.Random(1), []

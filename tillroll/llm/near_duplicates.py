@@ -24,7 +24,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +33,11 @@ from tillroll.llm.shared import bitmap, passing, saved, with_package
 
 # A listed shingle is shuffled, sorted and perhaps verified; a subset is only counted.
 SCAN_COST = 8
-# Shingles among which a task looks for those that several texts have.
+# Shingles that a task deals out at once, and parts of the hash range that count them.
 CHUNK_SHINGLES = 4_000_000
+PARTS = 1024
+# A shingle gets a higher level if more texts than this have it.
+LEVELS = (1, 3, 15)
 # Most shingles that one side of a comparison holds in memory, unless one set has more.
 BLOCK_SHINGLES = 1_000_000
 # Most places of sets that go to every task, to save a shuffle of the texts.
@@ -115,50 +117,91 @@ def boundary(percent: int) -> int:
     return size
 
 
-def common_shingles(docs: DataFrame, width: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for shingles that many texts share.
+def rarity(rows: DataFrame, width: int, least: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the level of shingles: 0 if one text has it, up to 3 if very many do.
 
-    What recurs among the texts that a task reads at once counts as common. The answer
-    decides only which shingles a set lists, never which sets link.
+    Every text counts once, however many copies it has, and only sets of ``least`` or more
+    shingles do. Each shingle is sent as 32 bits to the part of the hash range that counts
+    it. The levels are kept in a table of bounded size, where a shingle may get that of a
+    more frequent one, but never a lower one. So a shingle at level 0 has no second text.
     """
+    texts = saved(rows.groupBy(F.xxhash64("text")).agg(F.min("row").alias("row"), F.first(F.octet_length("text")).alias("size")))
+    size = texts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    # Places of one part; more for a large corpus, up to 128 MB for the whole table.
+    bits = min(max(int(size).bit_length() - 13, 17), 19)
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
 
-        def found() -> pa.RecordBatch:
-            shingles, times = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(shingles[times > 1].view(np.int64))], ["shingle"])
+        def dealt() -> pa.RecordBatch:
+            shingles = np.concatenate([*held, np.zeros(0, np.uint64)])
+            part = (shingles % np.uint64(PARTS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(PARTS + 1)).astype(np.int32)
+            rest = (shingles[order] // np.uint64(PARTS)).astype(np.uint32)
+            lists = pa.LargeBinaryArray.from_buffers(pa.large_binary(), PARTS, [None, pa.py_buffer(cuts.astype(np.int64) * 4), pa.py_buffer(rest)])
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), lists.cast(pa.binary())], ["part", "shingles"])
 
         for batch in batches:
             body, bounds = utf8(batch.column(0))
             for a, b in slices(bounds):
-                held.append(shingle_sets(body, bounds[a : b + 1], width)[0])
+                sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
+                held.append(sets[np.repeat(sizes >= least, sizes)])
                 n += len(held[-1])
                 if n >= CHUNK_SHINGLES:
-                    yield found()
+                    yield dealt()
                     held, n = [], 0
-        yield found()
-
-    return bitmap(with_package(docs.select("text")).mapInArrow(recurring, "shingle long"), "shingle")
+        if n:
+            yield dealt()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((part, own) for batch in batches for part, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+        for part, own in groupby(rows, key=lambda r: r[0]):
+            shingles = np.sort(np.frombuffer(b"".join(x for _, x in own), np.uint32))
+            starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])[: len(shingles)])
+            times = np.diff(np.append(starts, len(shingles)))
+            levels = np.zeros(1 << bits, np.uint8)
+            for level, more_than in enumerate(LEVELS, 1):
+                levels[shingles[starts[times > more_than]] & np.uint32((1 << bits) - 1)] = level
+            four = levels.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
+            packed = np.bitwise_or.reduce(four, axis=1).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], ["part", "levels"])
+
+    once = passing(rows.select("row", "text"), "row", bitmap(texts, "row")).select("text")
+    parts = once.mapInArrow(deal, "part int, shingles binary").repartition("part").sortWithinPartitions("part")
+    found = parts.mapInArrow(count, "part int, levels binary").toArrow()
+    table = np.zeros((PARTS, 1 << bits - 2), np.uint8)
+    for part, levels in zip(found["part"].to_pylist(), found["levels"], strict=True):
+        table[part] = np.frombuffer(levels.as_buffer(), np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+
+    def level(shingles: np.ndarray) -> np.ndarray:
+        place = (shingles // np.uint64(PARTS)) & np.uint64((1 << bits) - 1)
+        four = shared.value[shingles % np.uint64(PARTS), place >> np.uint64(2)]
+        return four >> (place.astype(np.uint8) % 4 * 2) & 3
+
+    return level
 
 
 def listed_shingles(
-    sets: np.ndarray, sizes: np.ndarray, percent: int, least: int, common: Callable[[np.ndarray], np.ndarray]
+    sets: np.ndarray, sizes: np.ndarray, percent: int, least: int, level: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that each set of ``least`` or more lists, and how many these are.
 
-    The order is by whether a shingle is common, then by hash. Of two linked sets, each has
-    all but ``most_left_out`` of its shingles in common with the other. So both list the
-    first one, in that order, that they share.
+    The order is by level, then by hash. Of two linked sets, each has all but
+    ``most_left_out`` of its shingles in common with the other. So both list the first one,
+    in that order, that they share. Shingles that no other text has are left out in the end.
     """
     of = np.repeat(np.arange(len(sizes)), sizes)
     begins = np.cumsum(sizes) - sizes
-    rare = ~common(sets)
-    before = np.concatenate([[0], np.cumsum(rare)])
-    rares = before[begins + sizes] - before[begins]
-    rank = before[:-1] - before[begins][of]
-    place = np.where(rare, rank, rares[of] + np.arange(len(sets)) - begins[of] - rank)
-    kept = (place <= most_left_out(sizes, percent)[of]) & (sizes >= least)[of]
+    levels = level(sets)
+    place, passed = np.zeros(len(sets), np.int64), np.zeros(len(sizes), np.int64)
+    for number in range(len(LEVELS) + 1):
+        own = levels == number
+        before = np.concatenate([[0], np.cumsum(own)])
+        place[own] = (before[:-1] + (passed - before[begins])[of])[own]
+        passed += before[begins + sizes] - before[begins]
+    kept = (place <= most_left_out(sizes, percent)[of]) & (sizes >= least)[of] & (levels > 0)
     return sets[kept], np.bincount(of[kept], minlength=len(sizes))
 
 
@@ -167,7 +210,8 @@ SIGNATURES = "row long, doc long, n long, print long, listed array<long>, subset
 
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, fingerprint, listed shingles and subset keys of every document's shingle set."""
-    least, common = boundary(percent), common_shingles(docs, width)
+    least = boundary(percent)
+    level = rarity(docs, width, least)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +220,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
                 ends = np.cumsum(sizes)
                 prints = [int(mix(sets[e - n : e].sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None for e, n in zip(ends, sizes, strict=True)]
-                shingles, counts = listed_shingles(sets, sizes, percent, least, common)
+                shingles, counts = listed_shingles(sets, sizes, percent, least, level)
                 cuts = np.concatenate([[0], np.cumsum(counts)])
                 listed = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles.view(np.int64)))
                 subsets = [
@@ -283,27 +327,6 @@ def verified_links(rows: DataFrame, members: DataFrame, width: int, percent: int
     return with_package(dealt).mapInArrow(compare, "a long, b long")
 
 
-def shared_postings(sets: DataFrame) -> DataFrame:
-    """``key``, ``print`` and ``n`` of the listed shingles that several sets list, and few others.
-
-    Nearly all are listed by one set alone. They are counted first, without the sets, and a
-    bitmap of the others then picks the postings that are worth a shuffle.
-    """
-    counts = sets.select(F.explode("listed").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
-    has = bitmap(saved(counts.where("n > 1").select("key")), "key")
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["listed"].flatten()
-            kept = pa.array(has(keys.to_numpy().view(np.uint64)))
-            owners = pc.list_parent_indices(batch["listed"]).filter(kept)
-            yield pa.RecordBatch.from_arrays(
-                [keys.filter(kept), batch["print"].take(owners), batch["n"].take(owners)], ["key", "print", "n"]
-            )
-
-    return with_package(sets.select("print", "n", "listed")).mapInArrow(select, "key long, print long, n long")
-
-
 def candidate_links(postings: DataFrame, percent: int) -> DataFrame:
     """Links ``a`` and ``b`` that join all sets of a list whose sizes allow a link.
 
@@ -365,8 +388,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
     # Large sets: whoever is in an inverted list with others is a candidate.
-    # Picking the postings twice takes less than storing them.
-    postings = shared_postings(passing(keyed.select("row", "print", "n", "listed"), "row", bitmap(sets, "row")))
+    once = passing(keyed.where("size(listed) > 0").select("row", "print", "n", "listed"), "row", bitmap(sets, "row"))
+    postings = once.select(F.explode("listed").alias("key"), "print", "n")
     groups = connected_components(candidate_links(postings, percent))
     members = saved(
         groups.join(sets, F.col("node") == F.col("print")).select(F.col("root").alias("group"), "print", "n", F.col("row").alias("of"))
