@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.llm.collocations import collocations
+from tillroll.llm.collocations import FILE_ROWS, collocations, stored
 
 
 def plain_collocations(rows, longest, least, covered, top):
@@ -63,3 +64,10 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, longest, least, covere
 def test_tables_without_phrases(spark):
     docs = spark.createDataFrame([("en", "one"), ("en", None)], "lang string, text string")
     assert collocations(docs).count() == 0 and collocations(docs.limit(0)).count() == 0
+
+
+def test_files_of_a_relation_hold_few_rows(spark):
+    rows = stored(spark.range(100).coalesce(1), "places")
+    sizes = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 100
+    assert max(sizes) <= FILE_ROWS < 100

@@ -30,6 +30,8 @@ _END = ord(".")
 _PLAIN = bytes(_END if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Text that one row of a relation covers, unless a single document is longer.
 CHUNK_BYTES = 3_000_000
+# Most rows of a relation in one file.
+FILE_ROWS = 8
 
 # Places are stored as steps from the one before, items as numbers of entries in the row's own list.
 FIRST = "lang string, steps array<int>, items array<int>, words array<string>, counts array<long>"
@@ -39,9 +41,13 @@ _ONE, _TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared work folder, and read from there."""
+    """``rows`` written to the shared work folder, and read from there.
+
+    A row holds megabytes, and Spark reads thousands of rows of a file at once. So no file
+    has more than ``FILE_ROWS``, however large the corpus is.
+    """
     folder = fresh_dir(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(folder)
+    rows.write.option("compression", "zstd").option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
     return rows.sparkSession.read.parquet(folder)
 
 
