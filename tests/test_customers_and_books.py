@@ -102,3 +102,18 @@ def test_live_sales_that_never_landed(spark):
     ]
     both = spark.createDataFrame(feed + landed, "line string")
     assert [r["order_id"] for r in books.unlanded_sales(spark.createDataFrame(feed, "line string"), both).collect()] == [""]
+
+
+def test_cube_counts_customers_of_one_choice_at_a_time(spark):
+    day = dt.date(2025, 1, 5)
+    rows = [(day, "A", "North", "c1", 1), (day, "A", None, "c1", 2), (day, None, "North", "c2", 3), (day, "A", "North", None, 4)]
+    sales = spark.createDataFrame(rows, "order_date date, category string, region string, customer_id string, quantity int")
+    sales = sales.selectExpr("*", "cast(quantity as decimal(12, 2)) as total_amount", "'No' as returned")
+    cube = books.sales_cube(sales)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(r)[:6]: (r["order_count"], r["total_quantity"], r["customer_count"]) for r in cube.collect()}
+    assert len(got) == cube.count() == 1 + 1 + 2 + 2 + 2 + 2 + 3 + 3
+    assert got[False, False, False, None, None, None] == (4, 10, 2)
+    assert got[False, True, False, None, None, None] == (1, 3, 1)
+    assert got[False, True, True, None, "A", "North"] == (2, 5, 1)
+    assert books.sales_cube(sales.limit(0)).count() == 0

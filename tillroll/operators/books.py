@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     """Orders, units, revenue, customers and returns for every choice of the dimensions.
 
     ``by_month``, ``by_category`` and ``by_region`` tell a total from a group whose value is
-    null. Rows are summed per customer first; the eight choices then work on those sums.
+    null. Rows are summed per customer first. Each of the eight choices then works on those
+    sums by itself, so that no task holds the customers of all choices at once.
     """
     parts = (
         with_month(sales)
@@ -28,18 +32,19 @@ def sales_cube(sales: DataFrame) -> DataFrame:
             returned_rows(F.col("returned")).alias("returns"),
         )
     )
-    cube = parts.cube(*DIMENSIONS).agg(
-        *[(F.grouping(d) == 0).alias(f"by_{d}") for d in DIMENSIONS],
-        F.sum("orders").alias("order_count"),
-        F.sum("units").cast("long").alias("total_quantity"),
-        money(F.sum("amount")).alias("revenue"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("returns").alias("return_count"),
-    )
-    flags = [f"by_{d}" for d in DIMENSIONS]
-    return cube.select(
-        *flags, *DIMENSIONS, "order_count", "total_quantity", "revenue", "customer_count", "return_count"
-    )
+
+    def totals(chosen: tuple[bool, ...]) -> DataFrame:
+        flags = [F.lit(by).alias(f"by_{d}") for d, by in zip(DIMENSIONS, chosen, strict=True)]
+        values = [F.col(d) if by else F.lit(None).cast("string").alias(d) for d, by in zip(DIMENSIONS, chosen, strict=True)]
+        return parts.groupBy(*flags, *values).agg(
+            F.sum("orders").alias("order_count"),
+            F.sum("units").cast("long").alias("total_quantity"),
+            money(F.sum("amount")).alias("revenue"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("returns").alias("return_count"),
+        )
+
+    return reduce(DataFrame.unionByName, map(totals, product([False, True], repeat=len(DIMENSIONS))))
 
 
 def monthly_close(orders: DataFrame) -> DataFrame:
