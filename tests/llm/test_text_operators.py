@@ -86,6 +86,15 @@ def test_texts_that_only_share_passages_are_not_compared(spark):
     assert not any(r["listed"] for r in signed)
 
 
+def test_one_worker_picks_and_reads_texts(spark):
+    # Two Python steps in a row would need two workers for each task, each with all bitmaps in memory.
+    rows = table(spark, ODD).selectExpr("doc_id as row", "text")
+    members = spark.createDataFrame([(1, 2, 3, 4)], "group long, print long, n long, of long")
+    links = near_duplicates.verified_links(rows, members, 3, 90)
+    steps = [line.strip(" :+-*()0123456789") for line in links._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    assert sum(step.startswith("MapInArrow") for step in steps) == 2
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (3, 70), (2, 45), (3, 100)])
 def test_near_copies_equal_all_pairs(spark, width, percent):
     rng, texts = random.Random(1), []

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_words import mix, slices, utf8, word_hashes
 from tillroll.llm.components import connected_components
-from tillroll.llm.shared import bitmap, passing, saved, with_package
+from tillroll.llm.shared import bitmap, passed, passing, saved, with_package
 
 # A listed shingle is shuffled, sorted and perhaps verified; a subset is only counted.
 SCAN_COST = 8
@@ -143,7 +143,7 @@ def rarity(rows: DataFrame, width: int, least: int) -> Callable[[np.ndarray], np
             return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), lists.cast(pa.binary())], ["part", "shingles"])
 
         for batch in batches:
-            body, bounds = utf8(batch.column(0))
+            body, bounds = utf8(passed(batch, "row", once)["text"])
             for a, b in slices(bounds):
                 sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
                 held.append(sets[np.repeat(sizes >= least, sizes)])
@@ -167,8 +167,8 @@ def rarity(rows: DataFrame, width: int, least: int) -> Callable[[np.ndarray], np
             packed = np.bitwise_or.reduce(four, axis=1).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], ["part", "levels"])
 
-    once = passing(rows.select("row", "text"), "row", bitmap(texts, "row")).select("text")
-    parts = once.mapInArrow(deal, "part int, shingles binary").repartition("part").sortWithinPartitions("part")
+    once = bitmap(texts, "row")
+    parts = with_package(rows.select("row", "text")).mapInArrow(deal, "part int, shingles binary").repartition("part").sortWithinPartitions("part")
     found = parts.mapInArrow(count, "part int, levels binary").toArrow()
     table = np.zeros((PARTS, 1 << bits - 2), np.uint8)
     for part, levels in zip(found["part"].to_pylist(), found["levels"], strict=True):
@@ -219,7 +219,8 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for a, b in slices(bounds):
                 sets, sizes = shingle_sets(body, bounds[a : b + 1], width)
                 ends = np.cumsum(sizes)
-                prints = [int(mix(sets[e - n : e].sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None for e, n in zip(ends, sizes, strict=True)]
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sets)])
+                prints = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
                 shingles, counts = listed_shingles(sets, sizes, percent, least, level)
                 cuts = np.concatenate([[0], np.cumsum(counts)])
                 listed = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles.view(np.int64)))
@@ -234,7 +235,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         batch.column(0).slice(a, b - a),
                         batch.column(1).slice(a, b - a),
                         pa.array(sizes),
-                        pa.array(prints, pa.int64()),
+                        pa.array(prints, pa.int64(), mask=sizes == 0),
                         listed,
                         pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("out", pa.int32())]))),
                     ],
@@ -271,15 +272,16 @@ def linked_inside(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
-def first_in_batch(rows: DataFrame) -> DataFrame:
-    """``rows`` with one of the rows that share a ``row`` key in an Arrow batch."""
+def first_in_batch(rows: DataFrame, test: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The ``rows`` whose ``row`` key passes the test of a bitmap, one of those that share it in an Arrow batch."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first = np.unique(batch["row"].to_numpy(), return_index=True)
-            yield batch.take(pa.array(first))
+            found = passed(batch, "row", test)
+            _, first = np.unique(found["row"].to_numpy(), return_index=True)
+            yield found.take(pa.array(first))
 
-    return rows.mapInArrow(select, rows.schema)
+    return with_package(rows).mapInArrow(select, rows.schema)
 
 
 def verified_links(rows: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
@@ -299,7 +301,7 @@ def verified_links(rows: DataFrame, members: DataFrame, width: int, percent: int
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("of", "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "print")
     )
-    texts = first_in_batch(passing(rows.select("row", "text"), "row", bitmap(members, "of")))
+    texts = first_in_batch(rows.select("row", "text"), bitmap(members, "of"))
     dealt = (
         texts.join(F.broadcast(places) if places.count() <= FEW_PLACES else places, F.col("row") == F.col("of"))
         .select("group", "x", "y", "print", "text")

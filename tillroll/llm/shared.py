@@ -128,6 +128,12 @@ def bitmap(keys: DataFrame, column: str, bits: int = BITS) -> Callable[[np.ndarr
     return has
 
 
+def passed(batch: pa.RecordBatch, column: str, test: Callable[[np.ndarray], np.ndarray], inside: bool = True) -> pa.RecordBatch:
+    """The rows of a batch that ``passing`` keeps, for functions that go on with them in the same worker."""
+    numbers = batch[column].to_numpy(zero_copy_only=False).view(np.uint64)
+    return batch.filter(pa.array(test(numbers) == inside))
+
+
 def passing(rows: DataFrame, column: str, test: Callable[[np.ndarray], np.ndarray], inside: bool = True) -> DataFrame:
     """The ``rows`` whose 64-bit number in ``column`` passes the test of a bitmap, or all others.
 
@@ -136,7 +142,6 @@ def passing(rows: DataFrame, column: str, test: Callable[[np.ndarray], np.ndarra
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch[column].to_numpy(zero_copy_only=False).view(np.uint64)
-            yield batch.filter(pa.array(test(numbers) == inside))
+            yield passed(batch, column, test, inside)
 
     return with_package(rows).mapInArrow(select, rows.schema)
