@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, language, mixing, near_duplicates, personal_data, quality_rules, sharding, toxicity
+from tillroll.llm.byte_words import utf8, word_hashes
 from tillroll.llm.components import connected_components
 from tillroll.llm.site_quality import site_quality
 from tillroll.llm.url_filter import ALLOW, BLOCK, UrlRule, example_urls, judge_urls
@@ -86,6 +90,18 @@ def test_texts_that_only_share_passages_are_not_compared(spark):
     assert not any(r["listed"] for r in signed)
 
 
+def test_words_are_hashed_in_few_passes():
+    body, bounds = utf8(pa.array(["some words " * 10_000, "", "words SOME"]))
+    tracemalloc.start()
+    hashes, per_row = word_hashes(body, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert per_row.tolist() == [20_000, 0, 2]
+    assert np.array_equal(hashes.reshape(-1, 2)[:-1], np.tile(hashes[-1:-3:-1], (10_000, 1)))
+    # Each pass over the text that is kept takes eight bytes for one.
+    assert peak < 24 * len(body)
+
+
 def test_one_worker_picks_and_reads_texts(spark):
     # Two Python steps in a row would need two workers for each task, each with all bitmaps in memory.
     rows = table(spark, ODD).selectExpr("doc_id as row", "text")

@@ -22,6 +22,7 @@ NOT_LETTERS[97:123] = NOT_LETTERS[65:91] = False
 _rng = np.random.default_rng(7)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0xD1342543DE82EF95)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,7 +41,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, bounds
 
 
-def slices(bounds: np.ndarray, most: int = 2_000_000, most_rows: int = 100_000) -> Iterator[tuple[int, int]]:
+def slices(bounds: np.ndarray, most: int = 200_000, most_rows: int = 100_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``most`` bytes each; a longer text is a range of its own."""
     first, rows = 0, len(bounds) - 1
     while first < rows:
@@ -58,8 +59,8 @@ def word_hashes(
     With ``stem``, only the first so many bytes of a word count.
     """
     start, end = int(bounds[0]), int(bounds[-1])
-    own = LOWER[body[start:end]]
-    inside = ~space[own]
+    own = body[start:end]
+    inside = ~space[LOWER][own]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = bounds[1:-1] - start
@@ -69,11 +70,31 @@ def word_hashes(
     per_row = np.diff(np.searchsorted(starts, bounds - start))
     if not len(starts):
         return np.zeros(0, np.uint64), per_row
-    place = np.arange(len(own), dtype=np.int64)
-    place[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(own))))
+    values = np.where(space[LOWER], np.uint64(0), _BYTE[LOWER])[own]
     if stem:
-        inside = inside & (place < stem)
-    longest = int(place[inside].max()) + 1
-    powers = np.cumprod(np.full(longest, _STEP, np.uint64))
-    values = np.where(inside, _BYTE[own] * powers[np.minimum(place, longest - 1)], np.uint64(0))
-    return mix(np.add.reduceat(values, starts)), per_row
+        place = np.arange(len(own), dtype=np.int64)
+        place[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(own))))
+        values[place >= stem] = 0
+    # Each byte is weighed by its place among all, and each word is then moved back to the front.
+    ahead, back = weights(len(own))
+    values *= ahead
+    return mix(np.add.reduceat(values, starts) * back[starts]), per_row
+
+
+_FEW = 1 << 18
+
+
+def weights(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the first ``n`` bytes of a text, and what brings a word that starts there to the front."""
+    if n <= _FEW:
+        return _WEIGHTS[0][:n], _WEIGHTS[1][:n]
+    return powers(n)
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    ahead, back = np.full(n, _STEP, np.uint64), np.full(n, _STEP_BACK, np.uint64)
+    back[:1] = 1
+    return np.cumprod(ahead), np.cumprod(back)
+
+
+_WEIGHTS = powers(_FEW)
