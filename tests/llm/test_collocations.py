@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.collocations import FILE_ROWS, collocations, stored
+from tillroll.llm.collocations import FILE_ROWS, codes, collocations, frequent_codes, phrase_ids, stored, word_ids, word_relation
 
 
 def plain_collocations(rows, longest, least, covered, top):
@@ -71,3 +71,15 @@ def test_files_of_a_relation_hold_few_rows(spark):
     sizes = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 100
     assert max(sizes) <= FILE_ROWS < 100
+
+
+def test_rare_phrases_are_not_counted_by_themselves(spark):
+    texts = [f"new york a{i} b{i}" for i in range(12)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    has = frequent_codes(word_relation(docs), 10)
+
+    def passes(left, right):
+        return has(codes(phrase_ids(word_ids("en", [left]), word_ids("en", [right])))).item()
+
+    assert passes(b"new", b"york")
+    assert not any(passes(b"a%d" % i, b"b%d" % i) for i in range(12))

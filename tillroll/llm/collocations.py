@@ -6,13 +6,18 @@ phrases one word longer; these are counted over all texts, and only the occurren
 frequent ones go into the next relation. A phrase is never more frequent than its parts, so
 none is missed.
 
-Which occurrences are of frequent phrases is looked up in a bitmap of fixed size, that every
-task can hold. The few that pass it by chance are counted like all others, and go then.
+Most phrases are rare, and their counts would fill the disk. So phrases are first counted by
+short codes that some of them share. Only those whose code is frequent are counted by
+themselves, which is exact, as a phrase is never more frequent than its code.
+
+Which phrases are frequent is looked up in a bitmap of fixed size, that every task can hold.
+The few that pass it by chance are counted like all others, and go then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +38,14 @@ CHUNK_BYTES = 3_000_000
 # Most rows of a relation in one file.
 FILE_ROWS = 8
 
+# Phrases whose codes a task deals out at once, and parts of the range of codes that count them.
+DEALT_PHRASES = 2_000_000
+PARTS = 1024
+
 # Places are stored as steps from the one before, items as numbers of entries in the row's own list.
-FIRST = "lang string, steps array<int>, items array<int>, words array<string>, counts array<long>"
-LONGER = "lang string, steps array<int>, items array<int>, ids array<long>, lefts array<long>, rights array<long>"
+# A row is known by a number ``mark``. Only one row tells what parts a phrase is put together from.
+FIRST = "lang string, mark long, steps array<int>, items array<int>, words array<string>, counts array<long>"
+LONGER = "lang string, mark long, steps array<int>, items array<int>, ids array<long>, told array<long>, lefts array<long>, rights array<long>"
 
 _ONE, _TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -87,7 +97,8 @@ def word_relation(docs: DataFrame) -> DataFrame:
         distinct, items, counts = numbered(of[places])
         words = coded.dictionary.take(pa.array(distinct))
         columns = [one(np.diff(places, prepend=0), pa.int32()), one(items, pa.int32()), one(words, pa.string()), one(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array([lang]), *columns], ["lang", "steps", "items", "words", "counts"])
+        mark = np.array([xxhash.xxh64_intdigest(line)], np.uint64).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array(mark), *columns], ["lang", "mark", "steps", "items", "words", "counts"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -108,13 +119,13 @@ def word_relation(docs: DataFrame) -> DataFrame:
 
 def occurrences(relation: DataFrame) -> DataFrame:
     """The columns of a relation that a join with itself reads."""
-    return relation.select("lang", "steps", "items", "words" if "words" in relation.columns else "ids")
+    return relation.select("lang", "mark", "steps", "items", "words" if "words" in relation.columns else "ids")
 
 
-def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Each row of a relation joined with itself, every place with the next one.
 
-    Gives the language, the places where both are, the distinct pairs as phrase numbers of
+    Gives the language and mark of the row, the places where both are, the distinct pairs as phrase numbers of
     their left and right part, the pair at each place, and how often each pair occurs.
     """
     for batch in batches:
@@ -128,32 +139,107 @@ def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
             first = np.flatnonzero(steps[1:] == 1)
             both = items[first].astype(np.int64) * len(ids) + items[first + 1]
             distinct, of, counts = numbered(both)
-            yield lang, np.cumsum(steps, dtype=np.int64)[first], ids[distinct // len(ids)], ids[distinct % len(ids)], of, counts
+            yield lang, batch["mark"][row].as_py(), np.cumsum(steps, dtype=np.int64)[first], ids[distinct // len(ids)], ids[distinct % len(ids)], of, counts
+
+
+def codes(ids: np.ndarray) -> np.ndarray:
+    """32 bits of the numbers of phrases."""
+    return ids >> np.uint64(32)
+
+
+def frequent_codes(relation: DataFrame, least: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for codes that those of all phrases found ``least`` times pass, and few others.
+
+    Codes are sent in order to the part of their range that counts them, 16 bits each, with
+    the number of codes that have the same higher bits.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+
+        def dealt() -> pa.RecordBatch:
+            found, times = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.argsort(found)
+            found, times = found[order], times[order]
+            ranges = np.bincount(found >> 16, minlength=1 << 16).astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(ranges.reshape(PARTS, -1).sum(axis=1))])
+
+            def cut(values: np.ndarray, at: np.ndarray) -> pa.Array:
+                offsets = pa.py_buffer((at * values.itemsize).astype(np.int32))
+                return pa.BinaryArray.from_buffers(pa.binary(), PARTS, [None, offsets, pa.py_buffer(values)])
+
+            parts = np.arange(PARTS + 1, dtype=np.int32)
+            columns = [pa.array(parts[:-1]), cut(ranges, parts * (len(ranges) // PARTS)), cut(found.astype(np.uint16), ends), cut(times, ends)]
+            return pa.RecordBatch.from_arrays(columns, ["part", "ranges", "codes", "times"])
+
+        for *_, lefts, rights, _, counts in pairs(batches):
+            held.append((codes(phrase_ids(lefts, rights)).astype(np.uint32), np.minimum(counts, least).astype(np.int32)))
+            n += len(counts)
+            if n >= DEALT_PHRASES:
+                yield dealt()
+                held, n = [], 0
+        if n:
+            yield dealt()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for part, own in groupby(rows, key=lambda r: r[0]):
+            found, times = [], []
+            for _, ranges, low, n in own:
+                ranges = np.frombuffer(ranges, np.int32)
+                high = np.repeat(np.arange(len(ranges), dtype=np.uint32) + np.uint32(part * len(ranges)), ranges)
+                found.append(high << np.uint32(16) | np.frombuffer(low, np.uint16))
+                times.append(np.frombuffer(n, np.int32))
+            found, times = np.concatenate(found), np.concatenate(times)
+            order = np.argsort(found)
+            found = found[order]
+            starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[: len(found)])
+            total = np.add.reduceat(times[order].astype(np.int64), starts) if len(starts) else times
+            yield pa.RecordBatch.from_arrays([pa.array(found[starts][total >= least].astype(np.int64))], ["code"])
+
+    parts = with_package(occurrences(relation)).mapInArrow(deal, "part int, ranges binary, codes binary, times binary")
+    return bitmap(parts.repartition("part").sortWithinPartitions("part").mapInArrow(count, "code long"), "code")
 
 
 def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
-    """Number and count of every phrase, one word longer than in ``relation``, found ``least`` times."""
+    """Number and count of every phrase, one word longer than in ``relation``, found ``least`` times.
+
+    ``mark`` is that of one row of the relation where the phrase occurs.
+    """
+    has = frequent_codes(relation, least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, lefts, rights, _, counts in pairs(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(phrase_ids(lefts, rights).view(np.int64)), pa.array(counts, pa.int64())], ["id", "n"])
+        for _, mark, _, lefts, rights, _, counts in pairs(batches):
+            ids = phrase_ids(lefts, rights)
+            kept = has(codes(ids))
+            columns = [pa.array(ids[kept].view(np.int64)), pa.array(counts[kept], pa.int64()), pa.array(np.full(kept.sum(), mark))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "mark"])
 
-    found = with_package(occurrences(relation)).mapInArrow(count, "id long, n long")
-    return saved(found.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    found = with_package(occurrences(relation)).mapInArrow(count, "id long, n long, mark long")
+    return saved(found.groupBy("id").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= least))
 
 
-def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Where the ``frequent`` phrases, one word longer than in ``relation``, occur."""
+def longer_relation(relation: DataFrame, frequent: DataFrame, last: bool) -> DataFrame:
+    """Where the ``frequent`` phrases, one word longer than in ``relation``, occur.
+
+    The ``last`` relation is not joined again, so it only tells the parts of its phrases.
+    """
     has = bitmap(frequent, "id")
+    tells = bitmap(frequent.select(F.col("id").bitwiseXOR(F.col("mark")).alias("teller")), "teller")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, places, lefts, rights, of, _ in pairs(batches):
+        for lang, mark, places, lefts, rights, of, _ in pairs(batches):
             ids = phrase_ids(lefts, rights)
             kept = has(ids)
+            told = kept & tells(ids ^ np.array(mark).view(np.uint64))
+            if last:
+                kept = np.zeros(len(ids), bool)
             there, number = kept[of], np.cumsum(kept) - 1
-            columns = [one(np.diff(places[there], prepend=0), pa.int32()), one(number[of[there]], pa.int32())]
-            columns += [one(part[kept].view(np.int64), pa.int64()) for part in (ids, lefts, rights)]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), *columns], ["lang", "steps", "items", "ids", "lefts", "rights"])
+            columns = [one(np.diff(places[there], prepend=0), pa.int32()), one(number[of[there]], pa.int32()), one(ids[kept].view(np.int64), pa.int64())]
+            columns += [one(part[told].view(np.int64), pa.int64()) for part in (ids, lefts, rights)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang]), pa.array([mark], pa.int64()), *columns], ["lang", "mark", "steps", "items", "ids", "told", "lefts", "rights"]
+            )
 
     return with_package(occurrences(relation)).mapInArrow(join, LONGER)
 
@@ -163,10 +249,10 @@ def spelled(relation: DataFrame, frequent: DataFrame, shorter: DataFrame) -> Dat
 
     ``heads`` and ``tails`` hold how often their first and last 1, 2, ... words occur.
     """
-    parts = relation.select(F.inline(F.arrays_zip("ids", "lefts", "rights"))).toDF("id", "left", "right").distinct()
+    parts = relation.select(F.inline(F.arrays_zip("told", "lefts", "rights"))).toDF("id", "left", "right").distinct()
     left = shorter.select(F.col("id").alias("left"), "lang", F.col("text").alias("begin"), F.col("n").alias("left_n"), "heads")
     right = shorter.select(F.col("id").alias("right"), F.substring_index("text", " ", -1).alias("last"), F.col("n").alias("right_n"), "tails")
-    return parts.join(frequent, "id").join(left, "left").join(right, "right").select(
+    return parts.join(frequent.select("id", "n"), "id").join(left, "left").join(right, "right").select(
         "id",
         "lang",
         F.concat_ws(" ", "begin", "last").alias("text"),
@@ -220,9 +306,9 @@ def collocations(
         F.xxhash64("lang", "text").alias("id"), "lang", "text", "n", none.alias("heads"), none.alias("tails")
     )
     candidates = []
-    for _ in range(2, longest + 1):
+    for length in range(2, longest + 1):
         frequent = phrase_counts(relation, least)
-        relation = stored(longer_relation(relation, frequent), "phrase-places")
+        relation = stored(longer_relation(relation, frequent, length == longest), "phrase-places")
         longer = saved(spelled(relation, frequent, phrases))
         # Whatever holds a phrase and is longer still occurs no more often than these.
         around = longer.select(F.explode(F.array("left", "right")).alias("id"), F.col("n").alias("around_n")).groupBy("id").agg(F.max("around_n").alias("around_n"))
