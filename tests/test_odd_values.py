@@ -9,6 +9,7 @@ import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillroll.__main__ import split_arguments
@@ -19,7 +20,6 @@ from tillroll.plans.incremental import update_product_totals
 from tillroll.schema import SALES_HEADER
 from tillroll.sources.csv import typed_sales_from_lines
 from tillroll.sources.sinks import read_key_value_view, write_key_value_view
-from tillroll.streaming import leaderboard
 from tillroll.streaming.leaderboard import Leaderboard, LeaderboardSpec
 from tillroll.streaming.source import FeedSource, feed_table_source
 
@@ -130,14 +130,14 @@ def test_a_stop_between_writes_leaves_the_published_table_whole(spark, monkeypat
     assert before
     # A late row, so that the next batch publishes windows again.
     feed(spark, start, [3, 90]).coalesce(1).write.mode("append").parquet(landing)
-    write = leaderboard.write_once
+    write = DataFrameWriter.parquet
 
-    def stopping(rows, path):
+    def stopping(self, path, *args, **kwargs):
         if f"/{stop_before}/version=" in path:
             raise RuntimeError("stopped")
-        write(rows, path)
+        write(self, path, *args, **kwargs)
 
-    monkeypatch.setattr(leaderboard, "write_once", stopping)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
     with pytest.raises(Exception):
         board.start(FeedSource(landing))
     assert sorted(map(tuple, board.published().collect())) == before
