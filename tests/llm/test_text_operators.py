@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language, mixing, near_duplicates, personal_data, quality_rules, sharding, toxicity
+from tillroll.llm import components, decontamination, language, mixing, near_duplicates, personal_data, quality_rules, sharding, toxicity
 from tillroll.llm.byte_words import utf8, word_hashes
 from tillroll.llm.components import connected_components
+from tillroll.llm.shared import saved
 from tillroll.llm.site_quality import site_quality
 from tillroll.llm.url_filter import ALLOW, BLOCK, UrlRule, example_urls, judge_urls
 
@@ -80,6 +81,32 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)} | {500: 500, 501: 500}
 
 
+def test_nodes_below_their_roots_take_no_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "saved", lambda rows: stored.append(1) or saved(rows))
+    links = [(i % 3, 10 + i) for i in range(30)] + [(10, 0), (5, 5), (None, 4)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert got == {10 + i: i % 3 for i in range(30)} | {0: 0, 1: 1, 2: 2}
+    # Only the links themselves.
+    assert len(stored) == 1
+
+
+def test_little_of_a_small_corpus_reaches_the_driver(spark, monkeypatch):
+    rng, sizes = random.Random(3), []
+    docs = table(spark, [sentence(rng, 60) for _ in range(20)] * 2)
+    to_arrow = type(docs).toArrow
+
+    def measured(rows):
+        found = to_arrow(rows)
+        sizes.append(found.nbytes)
+        return found
+
+    monkeypatch.setattr(type(docs), "toArrow", measured)
+    assert near_duplicates.similar_documents(docs).select("component_id").distinct().count() == 20
+    assert sizes
+    assert max(sizes) < 1_000_000
+
+
 def test_texts_that_only_share_passages_are_not_compared(spark):
     # Each text shares 30 of its 200 words with the next one, which another task reads.
     words = [f"w{i}" for i in range(170 * 12 + 30)]

@@ -19,6 +19,7 @@ member each, so that a group of any number of copies costs as much as its size.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -124,6 +125,7 @@ def rarity(rows: DataFrame, width: int, least: int) -> Callable[[np.ndarray], np
     shingles do. Each shingle is sent as 32 bits to the part of the hash range that counts
     it. The levels are kept in a table of bounded size, where a shingle may get that of a
     more frequent one, but never a lower one. So a shingle at level 0 has no second text.
+    Most places have level 0, so the parts reach the driver compressed.
     """
     texts = saved(rows.groupBy(F.xxhash64("text")).agg(F.min("row").alias("row"), F.first(F.octet_length("text")).alias("size")))
     size = texts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
@@ -164,7 +166,7 @@ def rarity(rows: DataFrame, width: int, least: int) -> Callable[[np.ndarray], np
             for level, more_than in enumerate(LEVELS, 1):
                 levels[shingles[starts[times > more_than]] & np.uint32((1 << bits) - 1)] = level
             four = levels.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-            packed = np.bitwise_or.reduce(four, axis=1).tobytes()
+            packed = zlib.compress(np.bitwise_or.reduce(four, axis=1), 1)
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], ["part", "levels"])
 
     once = bitmap(texts, "row")
@@ -172,7 +174,7 @@ def rarity(rows: DataFrame, width: int, least: int) -> Callable[[np.ndarray], np
     found = parts.mapInArrow(count, "part int, levels binary").toArrow()
     table = np.zeros((PARTS, 1 << bits - 2), np.uint8)
     for part, levels in zip(found["part"].to_pylist(), found["levels"], strict=True):
-        table[part] = np.frombuffer(levels.as_buffer(), np.uint8)
+        table[part] = np.frombuffer(zlib.decompress(levels.as_buffer()), np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def level(shingles: np.ndarray) -> np.ndarray:
